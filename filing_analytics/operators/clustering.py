@@ -63,6 +63,10 @@ def fit_kmeans(points: DataFrame, k: int = 5, iterations: int = 6, seed: int = 4
     """Fit k-means on the valid points (cached across iterations) and return the centres."""
     if dim is None:
         dim = points.select(F.max(F.size("features"))).first()[0]
+    if k == 1:
+        ok = valid_points(points, dim)
+        means = ok.select(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dim)]).first()
+        return [[float(means[f"m{i}"]) for i in range(dim)]]
     vectors = valid_points(points, dim).select(array_to_vector("features").alias("features")).persist()
     try:
         model = KMeans(k=k, maxIter=iterations, seed=seed, featuresCol="features").fit(vectors)

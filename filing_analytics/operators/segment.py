@@ -17,12 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 # Words made only of Unicode punctuation or symbol characters are dropped.
 PUNCTUATION_ONLY = r"^[\p{P}\p{S}]+$"
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _walk(text: pd.Series, best: pd.Series) -> pd.Series:
     out = []
     for s, lengths in zip(text, best):

@@ -144,9 +144,11 @@ def guard_oversize(summaries: DataFrame, title_limit: int = 80, header_limit: in
     too_long = ((F.length("table_title") > title_limit)
                 | (F.length("table_row_title") > header_limit)
                 | (F.length("table_column_title") > header_limit))
-    too_long = F.coalesce(too_long, F.lit(False))
-    out = summaries
-    for name in ("table_title", "table_row_title", "table_column_title"):
-        out = out.withColumn(name, F.when(too_long, F.lit(ERROR_TEXT)).otherwise(F.col(name)))
-    return out.withColumn("table_data_hash",
-                          F.when(too_long, F.lit(ERROR_HASH)).otherwise(F.col("table_data_hash")))
+    flagged = summaries.withColumn("_too_long", F.coalesce(too_long, F.lit(False)))
+    bad = F.col("_too_long")
+    return flagged.select(*[
+        (F.when(bad, F.lit(ERROR_TEXT)).otherwise(F.col(c)).alias(c)
+         if c in ("table_title", "table_row_title", "table_column_title")
+         else F.when(bad, F.lit(ERROR_HASH)).otherwise(F.col(c)).alias(c) if c == "table_data_hash"
+         else F.col(c))
+        for c in summaries.columns])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -41,7 +42,7 @@ def build_session(master: str | None = None, app_name: str = "filing-analytics",
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return configure(builder.getOrCreate())
@@ -74,6 +75,31 @@ def work_dir(spark: SparkSession, purpose: str, run_id: str | None = None) -> st
     return f"{checkpoint_root(spark)}/filing-analytics/{purpose}/{run}"
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path of ``path`` (``file:`` URI or plain path); None for other schemes."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return None
+    return path
+
+
+def jdbc_url(spark: SparkSession, out_dir: str) -> str:
+    """JDBC URL of the relational store jobs append to.
+
+    Taken from ``spark.filing_analytics.jdbc.url`` when set; otherwise an
+    embedded Derby database under ``out_dir``, which only a local session can
+    use (it lives inside the driver process).
+    """
+    url = spark.conf.get("spark.filing_analytics.jdbc.url", None)
+    if url:
+        return url
+    local = local_path(out_dir)
+    if local is None:
+        raise ValueError("set spark.filing_analytics.jdbc.url to write relational output on a cluster")
+    return f"jdbc:derby:{local}/db;create=true"
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven small.
 

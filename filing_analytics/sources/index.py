@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filing_analytics.session import local_path
+
 DEFAULT_BATCH = 10_000
 
 
@@ -55,7 +57,11 @@ class FileIndexClient:
     """Client of ``FileIndex``: each commit writes the pending rows as one file."""
 
     def __init__(self, path: str):
-        self._fs, self._root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+        local = local_path(path)
+        if local is None:
+            self._fs, self._root = pafs.FileSystem.from_uri(path)
+        else:
+            self._fs, self._root = pafs.LocalFileSystem(), os.path.abspath(local)
         self._fs.create_dir(self._root, recursive=True)
         ctx = TaskContext.get()
         self._part = ctx.partitionId() if ctx else 0
