@@ -2,10 +2,9 @@
 
 The hash is ``h = 31 * h + u`` over the UTF-16 code units ``u`` of the
 string, starting from 0 and wrapping modulo 2^32, read as a signed 32-bit
-integer. Spark has no such built-in, so the string is encoded as UTF-16BE,
-cut into 4-hex-digit code units and folded with ``aggregate``; everything
-stays inside the JVM (no Python UDF), and the expression can be nested in
-higher-order function lambdas.
+integer. Spark's built-in ``java_method`` calls the JDK's own
+``java.util.Objects.hashCode`` on the string inside the executor JVM, so the
+value is exactly Java's and no Python runs per row.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_32 = 4294967296
-_TWO_31 = 2147483648
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -24,13 +20,8 @@ def _col(c: Column | str) -> Column:
 def java_hash(col: Column | str) -> Column:
     """Signed 32-bit Java string hash of a string column, as bigint; null stays null."""
     s = _col(col)
-    units = F.regexp_extract_all(F.hex(F.encode(s, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    folded = F.aggregate(
-        units, F.lit(0).cast("bigint"),
-        lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(_TWO_32)),
-    )
-    signed = (folded + F.lit(_TWO_31)) % F.lit(_TWO_32) - F.lit(_TWO_31)
-    return F.when(s.isNull(), F.lit(None).cast("bigint")).otherwise(signed)
+    h = F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), s).cast("bigint")
+    return F.when(s.isNull(), F.lit(None).cast("bigint")).otherwise(h)
 
 
 def java_hash_bucket(col: Column | str, buckets: int) -> Column:

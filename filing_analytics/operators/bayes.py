@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filing_analytics.operators.text import fit_idf, term_frequencies, tf_idf
+from filing_analytics.session import checkpoint_root
 
 
 @dataclass
@@ -67,7 +68,11 @@ def train_bayes(docs: DataFrame, smoothing: float = 1.0) -> BayesModel:
                        F.log((F.col("n_docs") + a) / (n_total + n_classes * a)).alias("prior"),
                        F.log(F.coalesce("w_c", F.lit(0.0)) + vocab * a).alias("log_norm")))
     terms = w_ct.select("label", "term", F.log(F.col("w_ct") + a).alias("log_weight"))
-    return BayesModel(idf, classes, terms, smoothing)
+    # Fitting ends here: the three tables are materialised in the shared
+    # checkpoint folder, so predictions never re-run the training plan.
+    checkpoint_root(docs.sparkSession)
+    return BayesModel(idf.checkpoint(eager=True), classes.checkpoint(eager=True),
+                      terms.checkpoint(eager=True), smoothing)
 
 
 def _class_list(model: BayesModel):

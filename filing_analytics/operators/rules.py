@@ -136,50 +136,74 @@ def score_overlap(bags: DataFrame, term_lists: DataFrame,
                       matched.alias("matched"))
 
 
-def rule_features(bags: DataFrame, vocabulary: DataFrame | None, excluded: DataFrame | None,
-                  trim: bool = True) -> DataFrame:
-    """Per table: n, k, d, ratio, matched tokens, and residual tokens with r.
-
-    ``vocabulary`` is ``(term, occurrences)``; ``excluded`` is ``(term)``, the
-    terms removed from the residual. One pass over the exploded tokens.
-    """
-    rows = _exploded(bags, trim)
-    if vocabulary is not None:
-        v = bounded_broadcast(vocabulary.select(F.col("term").alias("key"), "occurrences"))
-        rows = rows.join(v, "key", "left")
-    else:
-        rows = rows.withColumn("occurrences", F.lit(None).cast("bigint"))
-    if excluded is not None:
-        x = bounded_broadcast(excluded.select(F.col("term").alias("key")).distinct()
-                              .withColumn("excluded", F.lit(True)))
-        rows = rows.join(x, "key", "left")
-    else:
-        rows = rows.withColumn("excluded", F.lit(None).cast("boolean"))
-    hit = F.col("occurrences").isNotNull()
-    keep = F.col("token").isNotNull() & F.col("excluded").isNull()
-    agg = rows.groupBy("table_id", "n").agg(
-        F.sum(F.coalesce("occurrences", F.lit(0))).cast("bigint").alias("k"),
-        F.collect_list(F.when(hit, F.struct("pos", "token"))).alias("_m"),
-        F.collect_list(F.when(keep, F.struct("pos", "token"))).alias("_r"))
-    matched = _ordered_distinct(F.col("_m"))
-    residual = _ordered_distinct(F.col("_r"))
-    return agg.select(
-        "table_id", F.col("n").cast("int").alias("n"), "k",
-        F.size(matched).cast("int").alias("d"),
-        F.try_divide(F.col("k").cast("double"), F.col("n").cast("double")).alias("ratio"),
-        matched.alias("matched"), residual.alias("residual"),
-        F.size(residual).cast("int").alias("r"))
+@dataclass(frozen=True)
+class RuleInputs:
+    """Lists one rule reads: the vocabulary it counts and the lists removed from its residual."""
+    name: str
+    vocabulary: str | None
+    excluded: tuple[str, ...] = ()
 
 
-def _list(term_lists: DataFrame, name: str, trim: bool = True) -> DataFrame:
-    return term_counts(term_lists, [name], trim).select("term", "occurrences")
+def _term_attributes(term_lists: DataFrame, specs: Sequence[RuleInputs], trim: bool) -> DataFrame:
+    """One row per term: per rule, how often the vocabulary lists it and whether it is excluded."""
+    term = F.trim("term") if trim else F.col("term")
+    names = {n for s in specs for n in ((s.vocabulary,) if s.vocabulary else ()) + s.excluded}
+    rows = term_lists.where(F.col("name").isin(sorted(names))).select("name", term.alias("key"))
+    aggs = []
+    for s in specs:
+        aggs.append(F.sum(F.when(F.col("name") == F.lit(s.vocabulary), 1)).cast("bigint").alias(f"occ_{s.name}")
+                    if s.vocabulary else F.lit(None).cast("bigint").alias(f"occ_{s.name}"))
+        aggs.append(F.max(F.col("name").isin(list(s.excluded))).alias(f"ex_{s.name}")
+                    if s.excluded else F.lit(None).cast("boolean").alias(f"ex_{s.name}"))
+    return rows.groupBy("key").agg(*aggs)
+
+
+def multi_rule_features(bags: DataFrame, term_lists: DataFrame, specs: Sequence[RuleInputs],
+                        trim: bool = True) -> DataFrame:
+    """Features of several rules in one pass over the exploded tokens.
+
+    Per table and rule ``s``: ``k_s``, ``d_s``, ``ratio_s``, ``matched_s``,
+    ``residual_s``, ``r_s``, plus the shared ``n``. The term attributes of all
+    rules form one small table joined once (broadcast after a size check), and
+    one aggregation per table folds every rule's counts and lists.
+    """
+    attrs = bounded_broadcast(_term_attributes(term_lists, specs, trim))
+    rows = _exploded(bags, trim).join(attrs, "key", "left")
+    aggs = []
+    for s in specs:
+        occ, ex = F.col(f"occ_{s.name}"), F.col(f"ex_{s.name}")
+        aggs += [F.sum(F.coalesce(occ, F.lit(0))).cast("bigint").alias(f"k_{s.name}"),
+                 F.collect_list(F.when(occ.isNotNull(), F.struct("pos", "token"))).alias(f"_m_{s.name}"),
+                 F.collect_list(F.when(F.col("token").isNotNull() & ~F.coalesce(ex, F.lit(False)),
+                                       F.struct("pos", "token"))).alias(f"_r_{s.name}")]
+    agg = rows.groupBy("table_id", "n").agg(*aggs)
+    cols = ["table_id", F.col("n").cast("int").alias("n")]
+    for s in specs:
+        matched = _ordered_distinct(F.col(f"_m_{s.name}"))
+        residual = _ordered_distinct(F.col(f"_r_{s.name}"))
+        cols += [F.col(f"k_{s.name}"), F.size(matched).cast("int").alias(f"d_{s.name}"),
+                 F.try_divide(F.col(f"k_{s.name}").cast("double"), F.col("n").cast("double")).alias(f"ratio_{s.name}"),
+                 matched.alias(f"matched_{s.name}"), residual.alias(f"residual_{s.name}"),
+                 F.size(residual).cast("int").alias(f"r_{s.name}")]
+    return agg.select(*cols)
+
+
+def _single(features: DataFrame, name: str) -> DataFrame:
+    return features.select("table_id", "n", *[F.col(f"{c}_{name}").alias(c)
+                                              for c in ("k", "d", "ratio", "matched", "residual", "r")])
+
+
+def rule_features(bags: DataFrame, term_lists: DataFrame, vocabulary: str | None,
+                  excluded: Sequence[str] = (), trim: bool = True) -> DataFrame:
+    """Per table: n, k, d, ratio, matched tokens, and residual tokens with r, for one rule."""
+    spec = RuleInputs("rule", vocabulary, tuple(excluded))
+    return _single(multi_rule_features(bags, term_lists, [spec], trim), "rule")
 
 
 def residual_terms(bags: DataFrame, term_lists: DataFrame,
                    lists: Sequence[str] = ("general", "stop_general")) -> DataFrame:
     """Distinct tokens in none of the named lists, in first-seen order."""
-    excluded = term_counts(term_lists, lists).select("term")
-    feats = rule_features(bags, None, excluded)
+    feats = rule_features(bags, term_lists, None, tuple(lists))
     return feats.select("table_id", "residual", "r")
 
 
@@ -190,11 +214,12 @@ def clean_products(products: Column) -> Column:
     return F.array_distinct(kept)
 
 
-def classify_general(bags: DataFrame, term_lists: DataFrame, rule: GeneralRule = GeneralRule(),
-                     vocabulary: str = "general", stop_list: str = "stop_general") -> DataFrame:
-    """Main-business tables of ordinary companies with their cleaned product names."""
-    excluded = term_counts(term_lists, [vocabulary, stop_list]).select("term")
-    f = rule_features(bags, _list(term_lists, vocabulary), excluded)
+GENERAL_INPUTS = RuleInputs("general", "general", ("general", "stop_general"))
+BANK_INPUTS = RuleInputs("bank", "bank", ("stop_bank",))
+SECURITIES_INPUTS = RuleInputs("securities", "securities", ())
+
+
+def _general(f: DataFrame, rule: GeneralRule) -> DataFrame:
     accepted = f.where((F.col("ratio") > rule.min_ratio) & (F.col("k") > rule.min_k)
                        & (F.col("k") < rule.max_k) & (F.col("n") > rule.min_n)
                        & (F.col("r") > rule.min_r))
@@ -202,26 +227,46 @@ def classify_general(bags: DataFrame, term_lists: DataFrame, rule: GeneralRule =
                            clean_products(F.col("residual")).alias("products")).distinct()
 
 
-def classify_bank(bags: DataFrame, term_lists: DataFrame, rule: BankRule = BankRule(),
-                  vocabulary: str = "bank", stop_list: str = "stop_bank") -> DataFrame:
-    """Main-business tables of banks; products are the tokens left after the stop list."""
-    excluded = term_counts(term_lists, [stop_list]).select("term")
-    f = rule_features(bags, _list(term_lists, vocabulary), excluded)
+def _bank(f: DataFrame, rule: BankRule) -> DataFrame:
     accepted = f.where((F.col("k") > rule.min_k) & (F.col("ratio") > rule.min_ratio)
                        & (F.col("d") > rule.min_d) & (F.col("n") > rule.min_n)
                        & (F.col("r") < rule.max_r))
-    return accepted.select("table_id", F.lit(MAIN_BUSINESS).alias("label"),
-                           F.col("residual").alias("products"))
+    return accepted.select("table_id", F.lit(MAIN_BUSINESS).alias("label"), F.col("residual").alias("products"))
 
 
-def classify_securities(bags: DataFrame, term_lists: DataFrame,
-                        rule: SecuritiesRule = SecuritiesRule(),
-                        vocabulary: str = "securities") -> DataFrame:
-    """Main-business tables of securities firms; products are the matched terms."""
-    f = rule_features(bags, _list(term_lists, vocabulary), None)
+def _securities(f: DataFrame, rule: SecuritiesRule) -> DataFrame:
     accepted = f.where((F.col("d") > rule.min_d) & (F.col("d") < rule.max_d))
-    return accepted.select("table_id", F.lit(MAIN_BUSINESS).alias("label"),
-                           F.col("matched").alias("products"))
+    return accepted.select("table_id", F.lit(MAIN_BUSINESS).alias("label"), F.col("matched").alias("products"))
+
+
+def classify_general(bags: DataFrame, term_lists: DataFrame, rule: GeneralRule = GeneralRule(),
+                     inputs: RuleInputs = GENERAL_INPUTS) -> DataFrame:
+    """Main-business tables of ordinary companies with their cleaned product names."""
+    return _general(_single(multi_rule_features(bags, term_lists, [inputs]), inputs.name), rule)
+
+
+def classify_bank(bags: DataFrame, term_lists: DataFrame, rule: BankRule = BankRule(),
+                  inputs: RuleInputs = BANK_INPUTS) -> DataFrame:
+    """Main-business tables of banks; products are the tokens left after the stop list."""
+    return _bank(_single(multi_rule_features(bags, term_lists, [inputs]), inputs.name), rule)
+
+
+def classify_securities(bags: DataFrame, term_lists: DataFrame, rule: SecuritiesRule = SecuritiesRule(),
+                        inputs: RuleInputs = SECURITIES_INPUTS) -> DataFrame:
+    """Main-business tables of securities firms; products are the matched terms."""
+    return _securities(_single(multi_rule_features(bags, term_lists, [inputs]), inputs.name), rule)
+
+
+def classify_main_business(bags: DataFrame, term_lists: DataFrame) -> DataFrame:
+    """The general, bank and securities rules scored in one pass, as one distinct union."""
+    f = multi_rule_features(bags, term_lists, [GENERAL_INPUTS, BANK_INPUTS, SECURITIES_INPUTS]).persist()
+    try:
+        parts = [_general(_single(f, "general"), GeneralRule()), _bank(_single(f, "bank"), BankRule()),
+                 _securities(_single(f, "securities"), SecuritiesRule())]
+        out = union_classifications(*parts)
+        return out.checkpoint(eager=True)
+    finally:
+        f.unpersist()
 
 
 def classify_statements(bags: DataFrame, term_lists: DataFrame,

@@ -3,10 +3,10 @@
 From the start of a text, the longest dictionary word beginning at the
 current position is taken (one character when none matches) and the scan
 continues after it. The dictionary is data-sized (it grows with the corpus),
-so it is never shipped to the tasks as a whole: every substring that could be
-a dictionary word (lengths 2 to the longest word) is generated per position
-and equi-joined with the dictionary, which Spark broadcasts only when the
-dictionary is small at run time and otherwise shuffles. The per-document walk
+so it is not assumed to fit in a task: every substring that could be a
+dictionary word (lengths 2 to the longest word) is generated per position and
+semi-joined with the dictionary, which is broadcast only after a row-count
+check and otherwise joined by shuffle. The per-document walk
 over the resulting "longest match at each position" array is sequential, so
 it runs in a vectorised pandas UDF over Arrow batches.
 """
@@ -14,58 +14,62 @@ it runs in a vectorised pandas UDF over Arrow batches.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
+from filing_analytics.session import bounded_broadcast
+
 # Words made only of Unicode punctuation or symbol characters are dropped.
 PUNCTUATION_ONLY = r"^[\p{P}\p{S}]+$"
 
 
 @pandas_udf(ArrayType(StringType()))
-def _walk(text: pd.Series, best: pd.Series) -> pd.Series:
+def _walk(positions: pd.Series, lengths: pd.Series, words: pd.Series) -> pd.Series:
     out = []
-    for s, lengths in zip(text, best):
-        if s is None:
-            out.append(None)
-            continue
-        chars = list(s)  # Python strings index by code point, as Spark does
-        words, i, n = [], 0, len(chars)
-        while i < n:
-            step = int(lengths[i]) if lengths is not None and i < len(lengths) else 1
-            step = max(step, 1)
-            words.append("".join(chars[i:i + step]))
-            i += step
-        out.append(words)
+    for pos, lens, ws in zip(positions, lengths, words):
+        best: dict[int, tuple[int, str]] = {}
+        for p, n, w in zip(pos, lens, ws):
+            if n > best.get(p, (0, ""))[0]:
+                best[p] = (n, w)
+        walked, i = [], 0
+        while i in best:
+            n, w = best[i]
+            walked.append(w)
+            i += n
+        out.append(walked)
     return pd.Series(out)
 
 
 def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned") -> DataFrame:
     """Forward-longest-match words of ``text_col`` for every ``doc_id``.
 
-    ``dictionary`` has one column ``word``.
+    ``dictionary`` has one column ``word``. Texts become one row per
+    character; a window over each document gives every position the
+    characters that follow it, so the candidate pieces of lengths 2 to the
+    longest word are built without copying the text into every row. Pieces
+    that are dictionary words survive a semi-join, single characters are the
+    fallback, and one grouping per document hands them to the walk.
     """
-    words = dictionary.select("word").where(F.length("word") >= 2).distinct()
-    longest = words.select(F.max(F.length("word"))).scalar()
+    words = bounded_broadcast(dictionary.select("word").where(F.length("word") >= 2).distinct())
+    longest = int(dictionary.select(F.max(F.length("word"))).first()[0] or 1)
     chars = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit("(?s)(.)"), 1)
-    docs = texts.select("doc_id", F.col(text_col).alias("text"), chars.alias("chars"))
-    n = F.size("chars")
-    starts = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
-    cands = docs.select("doc_id", "chars", F.explode(starts).alias("i"))
-    max_len = F.least(F.coalesce(longest, F.lit(1)), F.size("chars") - F.col("i"))
-    lengths = F.when(max_len >= 2, F.sequence(F.lit(2), max_len)).otherwise(F.array().cast("array<int>"))
-    cands = cands.select("doc_id", "i", F.explode(lengths).alias("l"), "chars")
-    cands = cands.select("doc_id", "i", "l",
-                         F.array_join(F.slice("chars", F.col("i") + 1, F.col("l")), "").alias("word"))
-    hits = (cands.join(words, "word", "inner")
-            .groupBy("doc_id", "i").agg(F.max("l").alias("l"))
-            .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("i", "l"))).alias("m")))
-    with_hits = docs.join(hits, "doc_id", "left")
-    best = F.transform(F.sequence(F.lit(0), F.greatest(F.size("chars") - 1, F.lit(0))),
-                       lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(1)))
-    walked = with_hits.select("doc_id", _walk(F.col("text"), best).alias("words"))
-    return walked.select("doc_id", F.filter("words", lambda w: ~w.rlike(PUNCTUATION_ONLY)).alias("words"))
+    docs = texts.select("doc_id", chars.alias("chars"))
+    pos = docs.select("doc_id", F.posexplode("chars").alias("i", "c"))
+    after = Window.partitionBy("doc_id").orderBy("i")
+    ahead = pos.select("doc_id", "i", "c", *[F.lead("c", k).over(after).alias(f"c{k}") for k in range(1, longest)])
+    pieces = [F.struct(F.lit(n).alias("l"), F.concat("c", *[F.col(f"c{k}") for k in range(1, n)]).alias("word"))
+              for n in range(2, longest + 1)]
+    cands = (ahead.select("doc_id", "i", F.explode(F.array(*pieces)).alias("p"))
+             .select("doc_id", "i", "p.l", "p.word").where(F.col("word").isNotNull()))
+    hits = cands.join(words, "word", "left_semi") if pieces else cands.limit(0)
+    steps = (pos.select("doc_id", "i", F.lit(1).alias("l"), F.col("c").alias("word")).unionByName(hits)
+             .groupBy("doc_id").agg(F.collect_list(F.struct("i", "l", "word")).alias("s")))
+    walked = steps.select("doc_id", _walk(F.col("s.i"), F.col("s.l"), F.col("s.word")).alias("words"))
+    out = docs.select("doc_id").join(walked, "doc_id", "left").select(
+        "doc_id", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
+    return out.select("doc_id", F.filter("words", lambda w: ~w.rlike(PUNCTUATION_ONLY)).alias("words"))
 
 
 def segmentation_dictionary(notices: DataFrame, term_lists: DataFrame,

@@ -23,8 +23,11 @@ def _labelled(docs: DataFrame) -> DataFrame:
 
 def train_notice_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on labelled notices, save it, and list prior and theta per class and term."""
-    docs = notice_documents(files.read_table(spark, data_dir, "notices"))
-    model = NB.train_bayes(_labelled(docs))
+    docs = notice_documents(files.read_table(spark, data_dir, "notices")).persist()
+    try:
+        model = NB.train_bayes(_labelled(docs))
+    finally:
+        docs.unpersist()
     path = work_dir(spark, "bayes_model")
     model.save(path)
     return NB.model_table(NB.BayesModel.load(spark, path))
@@ -67,11 +70,14 @@ SELECT doc_id, arg_max(label, (score, -label)) AS label FROM sc GROUP BY 1
 
 def classify_notices_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole classifier job: predict unlabelled notices, name the categories, write text lines."""
-    docs = notice_documents(files.read_table(spark, data_dir, "notices"))
-    model = NB.train_bayes(_labelled(docs))
-    predicted = NB.predict_bayes(model, docs.where(F.col("category").isNull()))
-    names = bounded_broadcast(files.read_table(spark, data_dir, "label_names"))
-    named = predicted.join(names, "label", "inner").select("doc_id", "label", "name")
+    docs = notice_documents(files.read_table(spark, data_dir, "notices")).persist()
+    try:
+        model = NB.train_bayes(_labelled(docs))
+        predicted = NB.predict_bayes(model, docs.where(F.col("category").isNull()))
+        names = bounded_broadcast(files.read_table(spark, data_dir, "label_names"))
+        named = predicted.join(names, "label", "inner").select("doc_id", "label", "name").checkpoint(eager=True)
+    finally:
+        docs.unpersist()
     files.write_text(named, work_dir(spark, "notice_categories"), [F.col("doc_id").cast("string"), "name"])
     return named
 
@@ -105,10 +111,14 @@ def split_labelled_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 def bayes_holdout_accuracy(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Accuracy on the test split of a model fitted on the training split."""
-    docs = NB.split_holdout(_labelled(notice_documents(files.read_table(spark, data_dir, "notices"))), seed=seed)
-    model = NB.train_bayes(docs.where(F.col("split") == "train"))
-    test = docs.where(F.col("split") == "test")
-    predicted = NB.predict_bayes(model, test)
-    truth = test.select("doc_id", F.col("label").alias("category"))
-    return NB.accuracy(truth.join(predicted, "doc_id", "left"))
+    docs = NB.split_holdout(_labelled(notice_documents(files.read_table(spark, data_dir, "notices"))),
+                            seed=seed).persist()
+    try:
+        model = NB.train_bayes(docs.where(F.col("split") == "train"))
+        test = docs.where(F.col("split") == "test")
+        predicted = NB.predict_bayes(model, test)
+        truth = test.select("doc_id", F.col("label").alias("category"))
+        return NB.accuracy(truth.join(predicted, "doc_id", "left")).checkpoint(eager=True)
+    finally:
+        docs.unpersist()
 

@@ -113,9 +113,7 @@ WHERE (name = 'balance_sheet' AND ratio > 0.93 AND k > 20 AND n < 55)
 def union_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct union of the general, bank and securities rules."""
     docs, terms = _inputs(spark, data_dir)
-    bags = rule_bags(docs)
-    return rules.union_classifications(rules.classify_general(bags, terms), rules.classify_bank(bags, terms),
-                                       rules.classify_securities(bags, terms))
+    return rules.classify_main_business(rule_bags(docs), terms)
 
 
 UNION_SQL = f"""

@@ -16,6 +16,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="fa-test-ckpt-")
     session = (SparkSession.builder.master("local[4]").appName("filing-analytics-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
