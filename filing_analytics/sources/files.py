@@ -64,3 +64,9 @@ def write_text(df: DataFrame, path: str, cols: Sequence[str | Column], sep: str
     if files:
         out = out.coalesce(files)
     out.write.mode(mode).text(path)
+
+
+def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run ``sql`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

@@ -113,3 +113,23 @@ def test_index_stream_upserts(spark, small_dir, scratch):
     got = jobs.read_index_stream(spark, f"{scratch}/idx")
     n_ids = docs.select(T.table_id()).distinct().count()
     assert got.count() == n_ids == got.select("id").distinct().count()
+
+
+def test_delimited_vocabulary_and_view(spark, scratch):
+    with open(f"{scratch}/ratings.txt", "w") as fh:
+        fh.write("1,10,4.5\n2,x,3.0\n3,30,\n")
+    with open(f"{scratch}/vocab.txt", "w") as fh:
+        fh.write("收入 成本  收入\n利润\n")
+    rows = files.read_delimited(spark, f"{scratch}/ratings.txt", "user int, item int, rating double").collect()
+    assert [(r.user, r.item, r.rating) for r in rows] == [(1, 10, 4.5), (2, None, 3.0), (3, 30, None)]
+    vocab = files.read_vocabulary(spark, f"{scratch}/vocab.txt", "general")
+    assert sorted(r.term for r in vocab.collect()) == ["利润", "成本", "收入", "收入"]
+    top = files.query_view(vocab, "vocab_view", "SELECT term, count(*) AS c FROM vocab_view GROUP BY term ORDER BY c DESC, term LIMIT 1")
+    assert top.first().term == "收入"
+
+
+def test_sort_by_score(spark):
+    from filing_analytics.operators.ranking import sort_by_score
+    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 3), ("d", 2)], "name string, count bigint")
+    assert [r.name for r in sort_by_score(df, "count", True, 3, ["name"]).collect()] == ["b", "c", "d"]
+    assert [r.name for r in sort_by_score(df, "count", False, None, ["name"]).collect()] == ["a", "d", "b", "c"]
