@@ -263,3 +263,18 @@ GROUP BY f.stock_code
 
 PUBLISH_PRODUCTS_SQL = PRODUCT_RECORDS_SQL.replace(
     "FROM table_docs", "FROM (SELECT * FROM table_docs WHERE state = 0) AS table_docs")
+
+
+def issuer_statement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issuer stock code and statement label: how many of its tables carry that label."""
+    docs, terms = _inputs(spark, data_dir)
+    filings = files.read_table(spark, data_dir, "filing_docs")
+    labelled = rules.classify_statements(rule_bags(docs), terms).select("table_id", "label")
+    return joins.issuer_label_counts(labelled, filings)
+
+
+ISSUER_STATEMENT_COUNTS_SQL = f"""
+SELECT f.stock_code, s.label, count(*) AS n_tables
+FROM ({STATEMENT_SQL}) s JOIN ({LATEST_FILING_SQL}) f ON {file_key_sql('s.table_id')} = f.file_id
+GROUP BY 1, 2
+"""
