@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from filing_analytics.operators import clustering as KM
 from filing_analytics.session import work_dir
 from filing_analytics.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_table(spark, data_dir, "points")
@@ -48,4 +52,6 @@ def cluster_points_kmeans(spark: SparkSession, data_dir: str, k: int = 5, iterat
     assigned.write.parquet(f"{out}/assigned")
     assigned = spark.read.parquet(f"{out}/assigned")
     KM.clustering_cost(assigned).write.parquet(f"{out}/cost")
+    cost = spark.read.parquet(f"{out}/cost").first()
+    log.info("k-means cost %.6f over %d points; centres %s", cost["cost"] or 0.0, cost["n"], centres)
     return assigned

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from filing_analytics.plans.tables import TABLE_SUMMARIES_SQL
 from filing_analytics.session import work_dir
 from filing_analytics.sources import files, index, stores
 
+log = logging.getLogger(__name__)
+
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.table_summaries(files.read_table(spark, data_dir, "table_docs"))
@@ -132,7 +136,8 @@ def index_records(table_docs: DataFrame) -> DataFrame:
 def publish_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole index job: records sent to the index in batches, then the index content read back."""
     target = index.FileIndex(work_dir(spark, "search_index"))
-    index.publish(index_records(files.read_table(spark, data_dir, "table_docs")), target)
+    sent = index.publish(index_records(files.read_table(spark, data_dir, "table_docs")), target)
+    log.info("sent %d index records to %s", sent, target.path)
     return target.read(spark).select(*IX.INDEX_FIELDS)
 
 
@@ -199,7 +204,8 @@ def publish_enriched_index(spark: SparkSession, data_dir: str) -> DataFrame:
                            files.read_table(spark, data_dir, "filing_lines"))
     cleaned = IX.trim_strings(IX.sanitize_fields(T.guard_oversize(rec)))
     target = index.FileIndex(work_dir(spark, "enriched_index"))
-    index.publish(cleaned, target)
+    sent = index.publish(cleaned, target)
+    log.info("sent %d enriched index records to %s", sent, target.path)
     return target.read(spark).select(*IX.ENRICHED_FIELDS)
 
 
