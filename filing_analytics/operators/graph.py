@@ -79,16 +79,17 @@ def neighbor_attributes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int | None = None,
-                   max_iterations: int = 10_000, checkpoint_every: int = 1) -> DataFrame:
+                   max_iterations: int = 10_000) -> DataFrame:
     """Least total weight from ``source`` to every vertex; +Infinity when unreachable.
 
     Bellman-Ford over a frontier: only vertices whose distance improved in the
     last round send along their out-edges. The edges are hash-partitioned by
-    source once and cached, so each round shuffles only the frontier; the
-    distance table and frontier are checkpointed to the shared folder to keep
-    the plan short and survive lost executors. Stops when no distance
-    improves; raises if ``max_iterations`` rounds did not converge or a
-    weight is negative.
+    source once and cached, so each round shuffles only the frontier's
+    messages. Each round merges the candidate distances into the distance
+    table in one pass and checkpoints the result to the shared folder, which
+    keeps the plan one round deep and lets a lost executor cost one round.
+    Stops when no distance improves; raises if ``max_iterations`` rounds did
+    not converge or a weight is negative.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
@@ -96,31 +97,27 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int | None = N
         raise ValueError("negative edge weight")
     if source is None:
         source = vertices.select(F.min("id")).first()[0]
+    inf = F.lit(float("inf"))
     e = edges.select("src", "dst", "weight").repartition("src").persist()
     try:
         dist = spark.createDataFrame([(int(source), 0.0)], "id bigint, distance double")
         frontier = dist
-        for step in range(max_iterations):
+        for _ in range(max_iterations):
             cand = (frontier.join(e, frontier["id"] == e["src"])
-                    .select(F.col("dst").alias("id"), (F.col("distance") + F.col("weight")).alias("distance"))
-                    .groupBy("id").agg(F.min("distance").alias("distance")))
-            improved = (cand.join(dist.withColumnRenamed("distance", "old"), "id", "left")
-                        .where(F.col("old").isNull() | (F.col("distance") < F.col("old")))
-                        .select("id", "distance"))
-            if step % checkpoint_every == 0:
-                improved = improved.checkpoint(eager=True)
-            if improved.limit(1).count() == 0:
+                    .groupBy(F.col("dst").alias("id"))
+                    .agg(F.min(F.col("distance") + F.col("weight")).alias("cand")))
+            merged = (dist.join(cand, "id", "full")
+                      .select("id", F.col("distance").alias("old"), "cand")
+                      .checkpoint(eager=True))
+            better = F.col("cand").isNotNull() & (F.col("old").isNull() | (F.col("cand") < F.col("old")))
+            frontier = merged.where(better).select("id", F.col("cand").alias("distance"))
+            dist = merged.select("id", F.least(F.coalesce("old", inf), F.coalesce("cand", inf)).alias("distance"))
+            if frontier.limit(1).count() == 0:
                 break
-            dist = (dist.join(improved.withColumnRenamed("distance", "new"), "id", "full")
-                    .select("id", F.least(F.coalesce("distance", F.lit(float("inf"))),
-                                          F.coalesce("new", F.lit(float("inf")))).alias("distance")))
-            if step % checkpoint_every == 0:
-                dist = dist.checkpoint(eager=True)
-            frontier = improved
         else:
             raise RuntimeError(f"shortest paths did not converge in {max_iterations} iterations")
         return (vertices.select("id").join(dist, "id", "left")
-                .select("id", F.coalesce("distance", F.lit(float("inf"))).alias("distance")))
+                .select("id", F.coalesce("distance", inf).alias("distance")))
     finally:
         e.unpersist()
 

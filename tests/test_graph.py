@@ -60,3 +60,30 @@ def test_degrees_and_neighbours(spark):
     assert na[1] == [(2, 20.0), (2, 20.0), (9, None)]
     older = {r.dst: (r.n, r.total, r.mean) for r in GR.older_followers(v, e).collect()}
     assert older == {2: (2, 60.0, 30.0)}
+
+
+def test_shortest_paths_on_tables_match_dijkstra(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    from filing_analytics.plans import graph as plans
+
+    got = {r.id: r.distance for r in plans.shortest_path_distances(spark, d).collect()}
+    vertices = [r.id for r in spark.read.parquet(f"{d}/graph_vertices.parquet").collect()]
+    edges = [(r.src, r.dst, r.weight) for r in spark.read.parquet(f"{d}/graph_edges.parquet").collect()]
+    source = min(vertices)
+    index = {v: i for i, v in enumerate(sorted(set(vertices) | {s for s, _, _ in edges} | {t for _, t, _ in edges}))}
+    dist = dijkstra(len(index), [(index[s], index[t], w) for s, t, w in edges], index[source])
+    want = {v: dist[index[v]] for v in vertices}
+    assert got.keys() == want.keys()
+    for v, w in want.items():
+        assert got[v] == pytest.approx(w, rel=1e-12) if w != float("inf") else got[v] == w
+
+    # From a source with many out-edges most of the graph is reachable.
+    hub = max(index, key=lambda v: sum(1 for s, _, _ in edges if s == v))
+    v_df = spark.read.parquet(f"{d}/graph_vertices.parquet")
+    e_df = spark.read.parquet(f"{d}/graph_edges.parquet")
+    got = {r.id: r.distance for r in GR.shortest_paths(v_df, e_df, source=hub).collect()}
+    dist = dijkstra(len(index), [(index[s], index[t], w) for s, t, w in edges], index[hub])
+    want = {v: dist[index[v]] for v in vertices}
+    assert sum(1 for w in want.values() if w != float("inf")) > len(vertices) // 2
+    for v, w in want.items():
+        assert got[v] == pytest.approx(w, rel=1e-12) if w != float("inf") else got[v] == w
