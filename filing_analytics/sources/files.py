@@ -70,3 +70,21 @@ def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     """Register ``df`` as the temporary view ``name`` and run ``sql`` over it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql)
+
+
+def scan_collection(spark: SparkSession, path: str, fields: Sequence[str], where: Column | str | None = None,
+                    fmt: str = "parquet", schema: StructType | str | None = None,
+                    options: dict | None = None) -> DataFrame:
+    """Scan a document collection with a field projection and an optional predicate.
+
+    ``fmt`` and ``options`` name any Spark data source (Parquet by default, or
+    a document-store connector when one is installed); the projection and the
+    predicate are handed to Catalyst, which pushes them into the scan.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(path)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*fields)

@@ -29,3 +29,15 @@ def test_no_cartesian_or_python_in_core_jobs(spark, small_dir):
 def test_vocabulary_join_is_broadcast(spark, small_dir):
     p = plan_text(classification.residual_terms(spark, small_dir))
     assert "BroadcastHashJoin" in p
+
+
+def test_collection_scan_pushes_projection_and_predicate(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from filing_analytics.sources import files
+
+    df = files.scan_collection(spark, f"{small_dir}/table_docs.parquet", ["_id", "title"], F.col("state") == 0)
+    p = plan_text(df)
+    assert "ReadSchema: struct<_id:string,title:string,state:int>" in p
+    assert "EqualTo(state,0)" in p
+    assert df.count() == spark.read.parquet(f"{small_dir}/table_docs.parquet").where("state = 0").count()
