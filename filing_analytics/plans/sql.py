@@ -1,4 +1,4 @@
-"""Pieces shared by the reference SQL texts that state what the jobs return.
+"""Pieces shared by the DuckDB SQL texts that state what the jobs return.
 
 The texts are DuckDB SQL over the input tables registered as views under
 their table names; the tests run them next to the Spark jobs and compare.
