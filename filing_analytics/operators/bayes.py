@@ -9,7 +9,8 @@ and a term absent from class c contributes ``ln(alpha)``, a document's score
 for every class is its base ``prior_c + (ln(alpha) - ln(w_c + V*alpha)) * W_d``
 (``W_d`` = its total weight) plus a correction from the sparse terms only.
 So prediction joins each document's terms to the classes that contain them,
-never to all classes, and no class-by-vocabulary matrix reaches the driver.
+never to all classes, compares the classes of a document inside one array
+expression, and no class-by-vocabulary matrix reaches the driver.
 The number of classes is bounded (a label table); it is the only list that
 is replicated to every task.
 """
@@ -95,22 +96,26 @@ def model_table(model: BayesModel) -> DataFrame:
 def predict_bayes(model: BayesModel, docs: DataFrame) -> DataFrame:
     """Most likely class of every document in ``docs`` (``doc_id``, ``tokens``).
 
-    Terms outside the model's vocabulary are ignored; ties go to the smaller label.
+    Terms outside the model's vocabulary are ignored; ties go to the smaller
+    label. Only (document, class) pairs with a shared term are shuffled; the
+    scores of all classes are then compared inside one expression per
+    document, so no document-by-class table is ever built.
     """
     tf = term_frequencies(docs.select("doc_id", "tokens"))
     weights = tf_idf(tf, model.idf).select("doc_id", "term", "weight")
-    total = weights.groupBy("doc_id").agg(F.sum("weight").alias("w_d"))
     log_a = math.log(model.smoothing)
-    base = (docs.select("doc_id").join(total, "doc_id", "left")
-            .select("doc_id", F.coalesce("w_d", F.lit(0.0)).alias("w_d"),
-                    F.explode(_class_list(model)).alias("c"))
-            .select("doc_id", F.col("c.label").alias("label"),
-                    (F.col("c.prior") + (F.lit(log_a) - F.col("c.log_norm")) * F.col("w_d")).alias("part")))
-    extra = (weights.join(model.terms, "term", "inner")
-             .select("doc_id", "label", (F.col("weight") * (F.col("log_weight") - F.lit(log_a))).alias("part")))
-    scores = base.unionByName(extra).groupBy("doc_id", "label").agg(F.sum("part").alias("score"))
-    best = F.max_by("label", F.struct(F.col("score"), (-F.col("label")).alias("neg")))
-    return scores.groupBy("doc_id").agg(best.alias("label"))
+    total = weights.groupBy("doc_id").agg(F.sum("weight").alias("w_d"))
+    sparse = (weights.join(model.terms, "term", "inner")
+              .groupBy("doc_id", "label")
+              .agg(F.sum(F.col("weight") * (F.col("log_weight") - F.lit(log_a))).alias("s"))
+              .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("label", "s"))).alias("m")))
+    scored = (docs.select("doc_id").join(total, "doc_id", "left").join(sparse, "doc_id", "left")
+              .withColumn("classes", _class_list(model)))
+    candidates = F.transform("classes", lambda c: F.struct(
+        (c["prior"] + (F.lit(log_a) - c["log_norm"]) * F.coalesce(F.col("w_d"), F.lit(0.0))
+         + F.coalesce(F.try_element_at(F.col("m"), c["label"]), F.lit(0.0))).alias("score"),
+        (-c["label"]).alias("neg"), c["label"].alias("label")))
+    return scored.select("doc_id", F.array_max(candidates)["label"].alias("label"))
 
 
 def split_holdout(docs: DataFrame, test_weight: float = 0.1, train_weight: float = 0.9,
