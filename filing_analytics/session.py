@@ -24,7 +24,7 @@ RECOMMENDED_CONF = {
 # Largest number of rows a caller-supplied list (vocabulary, label table,
 # model centres) may have before it is joined by shuffle instead of being
 # broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def configure(spark: SparkSession) -> SparkSession:
