@@ -12,21 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filing_analytics.session import bounded_broadcast, checkpoint_root
+from filing_analytics.operators.skew import keyed_join
+from filing_analytics.session import checkpoint_root
 
 
 def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each edge with the attributes of both endpoints.
 
-    The vertex table is broadcast when a row count proves it small, so a hub
-    endpoint never concentrates edges in one task; beyond the bound the
-    joins are shuffle joins with adaptive skew splitting.
+    Both lookups go through ``skew.keyed_join``: the vertex table is
+    broadcast when a row count proves it small, and otherwise hub endpoints
+    are split off and served by a broadcast of their own vertex rows, so a
+    hub never concentrates its edges in one task.
     """
-    v = bounded_broadcast(vertices.select("id", "attr"))
+    v = vertices.select("id", "attr")
     src = v.select(F.col("id").alias("src"), F.col("attr").alias("src_attr"))
     dst = v.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"))
-    return (edges.select("src", "dst", "weight").join(src, "src", "left").join(dst, "dst", "left")
-            .select("src", "dst", "weight", "src_attr", "dst_attr"))
+    with_src = keyed_join(edges.select("src", "dst", "weight"), src, "src", "left")
+    return keyed_join(with_src, dst, "dst", "left").select("src", "dst", "weight", "src_attr", "dst_attr")
 
 
 def _known(c: str):

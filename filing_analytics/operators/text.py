@@ -3,8 +3,8 @@
 Term statistics are ordinary aggregations (partial on the map side), and the
 document frequency is joined back to the term counts on the term. Very
 frequent terms make that join skewed on the count side only; the frequency
-side holds one row per term, so adaptive execution splits the hot
-partitions, or broadcasts the frequency table when it is small at run time.
+side holds one row per term, so it is broadcast when proven small and
+otherwise the hot terms are split off and served by broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from filing_analytics.functions import java_hash_bucket, lower_tokens, split_nonempty
 from filing_analytics.operators.ranking import global_rank, top_per_group
+from filing_analytics.operators.skew import keyed_join
 from filing_analytics.session import bounded_broadcast
 
 DEFAULT_BUCKETS = 2 ** 20
@@ -62,8 +63,13 @@ def fit_idf(tf: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def tf_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
-    """``weight = tf * idf``; terms without an IDF (unseen in training) are dropped."""
-    return (tf.join(idf, "term", "inner")
+    """``weight = tf * idf``; terms without an IDF (unseen in training) are dropped.
+
+    Very frequent terms are hot keys of the count side; the join splits them
+    off (see ``skew.keyed_join``) unless the IDF table is small enough to
+    broadcast whole.
+    """
+    return (keyed_join(tf, idf, "term", "inner")
             .select("doc_id", "term", "tf", "df", (F.col("tf") * F.col("idf")).alias("weight")))
 
 
