@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filing_analytics.operators.skew import keyed_join
 from filing_analytics.operators.text import fit_idf, term_frequencies, tf_idf
 from filing_analytics.session import checkpoint_root
 
@@ -105,7 +106,7 @@ def predict_bayes(model: BayesModel, docs: DataFrame) -> DataFrame:
     weights = tf_idf(tf, model.idf).select("doc_id", "term", "weight")
     log_a = math.log(model.smoothing)
     total = weights.groupBy("doc_id").agg(F.sum("weight").alias("w_d"))
-    sparse = (weights.join(model.terms, "term", "inner")
+    sparse = (keyed_join(weights, model.terms, "term", "inner")
               .groupBy("doc_id", "label")
               .agg(F.sum(F.col("weight") * (F.col("log_weight") - F.lit(log_a))).alias("s"))
               .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("label", "s"))).alias("m")))

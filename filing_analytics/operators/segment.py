@@ -5,8 +5,9 @@ current position is taken (one character when none matches) and the scan
 continues after it. The dictionary is data-sized (it grows with the corpus),
 so it is not assumed to fit in a task: every substring that could be a
 dictionary word (lengths 2 to the longest word) is generated per position and
-semi-joined with the dictionary, which is broadcast only after a row-count
-check and otherwise joined by shuffle. The per-document walk
+joined with the dictionary, which is broadcast only after a row-count check;
+beyond that, frequent words are split off and served by broadcast and the
+rest is joined by shuffle. The per-document walk
 over the resulting "longest match at each position" array is sequential, so
 it runs in a vectorised pandas UDF over Arrow batches.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from filing_analytics.session import bounded_broadcast
+from filing_analytics.operators.skew import keyed_join
 
 # Words made only of Unicode punctuation or symbol characters are dropped.
 PUNCTUATION_ONLY = r"^[\p{P}\p{S}]+$"
@@ -52,7 +53,7 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned")
     that are dictionary words survive a semi-join, single characters are the
     fallback, and one grouping per document hands them to the walk.
     """
-    words = bounded_broadcast(dictionary.select("word").where(F.length("word") >= 2).distinct())
+    words = dictionary.select("word").where(F.length("word") >= 2).distinct()
     longest = int(dictionary.select(F.max(F.length("word"))).first()[0] or 1)
     chars = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit("(?s)(.)"), 1)
     docs = texts.select("doc_id", chars.alias("chars"))
@@ -63,7 +64,10 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned")
               for n in range(2, longest + 1)]
     cands = (ahead.select("doc_id", "i", F.explode(F.array(*pieces)).alias("p"))
              .select("doc_id", "i", "p.l", "p.word").where(F.col("word").isNotNull()))
-    hits = cands.join(words, "word", "left_semi") if pieces else cands.limit(0)
+    # Common words are hot keys of the candidate side; keyed_join serves them
+    # by broadcast (the dictionary holds each word once, so an inner join
+    # keeps exactly the candidates that are words).
+    hits = keyed_join(cands, words, "word", "inner") if pieces else cands.limit(0)
     steps = (pos.select("doc_id", "i", F.lit(1).alias("l"), F.col("c").alias("word")).unionByName(hits)
              .groupBy("doc_id").agg(F.collect_list(F.struct("i", "l", "word")).alias("s")))
     walked = steps.select("doc_id", _walk(F.col("s.i"), F.col("s.l"), F.col("s.word")).alias("words"))
