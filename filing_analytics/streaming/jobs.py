@@ -76,3 +76,13 @@ def read_mention_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     raw = spark.read.parquet(counts_path)
     newest = raw.select(F.max("batch_id")).scalar()
     return MN.rank_counts(raw.where(F.col("batch_id") == newest).select("name", "count"))
+
+
+def compact_index_stream(spark: SparkSession, index_path: str, snapshot_path: str) -> DataFrame:
+    """Write the current index (newest record per id) as one snapshot at a new path.
+
+    Readers can switch to the snapshot and the batch folders it covers can be
+    retired by their owner; the streaming output itself is never rewritten.
+    """
+    read_index_stream(spark, index_path).write.mode("errorifexists").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path)

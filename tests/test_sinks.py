@@ -133,3 +133,12 @@ def test_sort_by_score(spark):
     df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 3), ("d", 2)], "name string, count bigint")
     assert [r.name for r in sort_by_score(df, "count", True, 3, ["name"]).collect()] == ["b", "c", "d"]
     assert [r.name for r in sort_by_score(df, "count", False, None, ["name"]).collect()] == ["a", "d", "b", "c"]
+
+
+def test_index_stream_compaction(spark, small_dir, scratch):
+    docs = spark.read.parquet(f"{small_dir}/table_docs.parquet")
+    docs.write.parquet(f"{scratch}/in/one")
+    jobs.start_index_stream(spark, f"{scratch}/in/*", f"{scratch}/idx", f"{scratch}/ckpt")
+    snap = jobs.compact_index_stream(spark, f"{scratch}/idx", f"{scratch}/snapshot")
+    assert sorted(tuple(r) for r in snap.collect()) == \
+        sorted(tuple(r) for r in jobs.read_index_stream(spark, f"{scratch}/idx").collect())
