@@ -26,6 +26,7 @@ def valid_points(points: DataFrame, dim: int) -> DataFrame:
 
 
 def centres_literal(centres: Sequence[Sequence[float]]) -> Column:
+    """Centres as one constant array column (the model travels inside the plan)."""
     return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
 
 

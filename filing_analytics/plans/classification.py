@@ -64,6 +64,7 @@ SELECT table_id, residual, r FROM ({rule_features_sql(None, ('general', 'stop_ge
 
 
 def main_business_tables(table_docs: DataFrame, term_lists: DataFrame) -> DataFrame:
+    """Main-business tables of ordinary companies, from the table documents and term lists."""
     return rules.classify_general(rule_bags(table_docs), term_lists)
 
 

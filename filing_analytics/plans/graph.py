@@ -13,6 +13,7 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edge with the attributes of both endpoints."""
     v, e = _graph(spark, data_dir)
     return GR.triplets(v, e)
 
@@ -24,6 +25,7 @@ FROM graph_edges e LEFT JOIN graph_vertices s ON s.id = e.src LEFT JOIN graph_ve
 
 
 def older_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex: count, sum and mean of in-neighbour attributes above its own."""
     v, e = _graph(spark, data_dir)
     return GR.older_followers(v, e)
 
@@ -38,6 +40,7 @@ GROUP BY dst
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In, out and total degree of every vertex touching an edge."""
     _, e = _graph(spark, data_dir)
     return GR.degrees(e)
 
@@ -50,6 +53,7 @@ GROUP BY id
 
 
 def max_degree_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vertex with the highest in, out and total degree."""
     _, e = _graph(spark, data_dir)
     return GR.max_degrees(GR.degrees(e))
 
@@ -63,6 +67,7 @@ UNION ALL SELECT 'total', arg_max(id, (degree, -id)), max(degree) FROM d
 
 
 def neighbor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted out-neighbour ids of every vertex."""
     v, e = _graph(spark, data_dir)
     return GR.neighbor_ids(v, e)
 
@@ -74,6 +79,7 @@ FROM graph_vertices v LEFT JOIN graph_edges e ON e.src = v.id GROUP BY v.id
 
 
 def neighbor_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-neighbours of every vertex with their attributes."""
     v, e = _graph(spark, data_dir)
     return GR.neighbor_attributes(v, e)
 

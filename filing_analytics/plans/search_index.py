@@ -68,6 +68,7 @@ FROM s
 
 
 def enriched_records(table_docs: DataFrame, filing_lines: DataFrame) -> DataFrame:
+    """Fifteen-field records: summaries joined to the first repaired filing line per key."""
     return joins.enrich_summaries(T.table_summaries(table_docs), FL.repair_lines(filing_lines))
 
 
@@ -168,6 +169,7 @@ def collect_filings_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_column_cells(summaries: DataFrame) -> DataFrame:
+    """Summaries unpivoted to four cells of family ``cf`` per table."""
     return stores.to_cells(summaries, "table_id", "cf",
                            ["table_title", "table_data_hash", "table_row_title", "table_column_title"])
 

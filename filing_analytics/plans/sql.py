@@ -113,6 +113,7 @@ FROM bags b LEFT JOIN agg USING (table_id) LEFT JOIN mlist USING (table_id) LEFT
 
 
 def clean_products_sql(expr: str) -> str:
+    """DuckDB text of product-name cleaning: noise characters removed, empty and numeric names dropped."""
     cleaned = (f"list_filter(list_transform({expr}, lambda p: regexp_replace(p, '[一二三四六—]', '', 'g')), "
                "lambda p: p <> '' AND NOT regexp_full_match(p, '[0-9]+'))")
     return ordered_distinct_sql(cleaned)
