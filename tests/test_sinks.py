@@ -91,11 +91,12 @@ def test_key_json_dump_round_trip(spark, scratch):
 def test_mention_stream_restart_counts_once(spark, small_dir, scratch):
     lines = spark.read.parquet(f"{small_dir}/mention_lines.parquet")
     src = f"{scratch}/in"
-    lines.where("line_no % 2 = 0").write.parquet(f"{src}/a")
+    middle = lines.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY line_no)").first()[0]
+    lines.where(f"line_no <= {middle}").write.parquet(f"{src}/a")
     shutil.copytree(f"{src}/a", f"{src}/x_a")
     shutil.rmtree(f"{src}/a")
     jobs.start_mention_stream(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ckpt")
-    lines.where("line_no % 2 = 1").write.parquet(f"{src}/x_b")
+    lines.where(f"line_no > {middle}").write.parquet(f"{src}/x_b")  # the second half arrives later
     jobs.start_mention_stream(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ckpt")  # restart
     jobs.start_mention_stream(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ckpt")  # nothing new
     from filing_analytics.operators import mentions as MN
