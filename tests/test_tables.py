@@ -12,6 +12,7 @@ def cell(row, column, text):
 
 
 def docs(spark):
+    # Made-up table documents for the test, with noise characters and odd ids.
     return spark.createDataFrame([
         ("f1_4_0", "营业收入", 2, 2, 0, [cell(0, 0, "项目"), cell(0, 1, "收入"), cell(1, 0, "茶叶"), cell(1, 1, "12.5")]),
         (" f1_4_0 ", "营业收入", 2, 2, 0, [cell(0, 0, "项目"), cell(0, 1, "收入"), cell(1, 0, "茶叶"), cell(1, 1, "12.5")]),
