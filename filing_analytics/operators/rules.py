@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filing_analytics.session import bounded_broadcast
+from filing_analytics.session import bounded_broadcast, checkpoint_root
 
 MAIN_BUSINESS = "主营构成表"
 
@@ -259,6 +259,7 @@ def classify_securities(bags: DataFrame, term_lists: DataFrame, rule: Securities
 
 def classify_main_business(bags: DataFrame, term_lists: DataFrame) -> DataFrame:
     """The general, bank and securities rules scored in one pass, as one distinct union."""
+    checkpoint_root(bags.sparkSession)
     f = multi_rule_features(bags, term_lists, [GENERAL_INPUTS, BANK_INPUTS, SECURITIES_INPUTS]).persist()
     try:
         parts = [_general(_single(f, "general"), GeneralRule()), _bank(_single(f, "bank"), BankRule()),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filing_analytics.session import BROADCAST_ROW_LIMIT
+from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root
 
 
 def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
@@ -34,6 +34,7 @@ def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
            .where(F.col("_rows") >= hot_rows)
            .orderBy(F.col("_rows").desc()).limit(max_hot_keys)
            .select(key, F.lit(True).alias("_hot")))
+    checkpoint_root(large.sparkSession)
     hot = F.broadcast(hot.checkpoint(eager=True))
     tagged = large.join(hot, key, "left")
     hot_rows_df = tagged.where(F.col("_hot")).drop("_hot")
