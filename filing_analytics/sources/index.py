@@ -7,13 +7,15 @@ retried task sends again overwrites the same documents instead of adding
 copies. The job returns how many records were sent.
 
 ``FileIndex`` is an index kept as Parquet files, one file per commit, named
-by partition and batch so a resent batch replaces its file. Reading it keeps
-the latest record per id.
+by publish run, partition and batch, so a batch resent by a retried task
+replaces its own file while a later publish adds new files. Reading it keeps
+the record of the latest publish per id.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -41,9 +43,14 @@ class IndexClient(Protocol):
 class FileIndex:
     """A search index stored as Parquet commit files under ``path``."""
     path: str
+    run: str = "run"
 
     def __call__(self) -> "FileIndexClient":
-        return FileIndexClient(self.path)
+        return FileIndexClient(self.path, self.run)
+
+    def for_run(self, run: str) -> "FileIndex":
+        """The same index, with commits of one publish run named by ``run``."""
+        return FileIndex(self.path, run)
 
     def read(self, spark: SparkSession, key: str = "id") -> DataFrame:
         """Current index content: the record of the latest commit per id."""
@@ -56,7 +63,7 @@ class FileIndex:
 class FileIndexClient:
     """Client of ``FileIndex``: each commit writes the pending rows as one file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, run: str = "run"):
         local = local_path(path)
         if local is None:
             self._fs, self._root = pafs.FileSystem.from_uri(path)
@@ -65,6 +72,7 @@ class FileIndexClient:
         self._fs.create_dir(self._root, recursive=True)
         ctx = TaskContext.get()
         self._part = ctx.partitionId() if ctx else 0
+        self._run = run
         self._batch = 0
         self._pending: list[pa.Table] = []
 
@@ -75,7 +83,7 @@ class FileIndexClient:
         if not self._pending:
             return
         table = pa.concat_tables(self._pending)
-        name = f"{self._root}/commit-{self._part:05d}-{self._batch:06d}.parquet"
+        name = f"{self._root}/commit-{self._run}-{self._part:05d}-{self._batch:06d}.parquet"
         tmp = f"{self._root}/.tmp-{uuid.uuid4().hex}"
         pq.write_table(table, tmp, filesystem=self._fs)
         self._fs.move(tmp, name)
@@ -88,7 +96,13 @@ class FileIndexClient:
 
 def publish(records: DataFrame, client_factory: Callable[[], IndexClient],
             batch_size: int = DEFAULT_BATCH) -> int:
-    """Send ``records`` to the index; returns the number of records sent."""
+    """Send ``records`` to the index; returns the number of records sent.
+
+    A factory with ``for_run`` gets a run tag that sorts by time, so the
+    commits of this call are told apart from earlier publishes.
+    """
+    if hasattr(client_factory, "for_run"):
+        client_factory = client_factory.for_run(f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()

@@ -24,13 +24,15 @@ def test_index_batches_and_resend(spark, scratch):
     assert index.publish(df, target, batch_size=10) == 25
     per_partition = {}
     for path in sorted(glob.glob(f"{scratch}/idx/commit-*.parquet")):
-        part = os.path.basename(path).split("-")[1]
+        part = os.path.basename(path).split("-")[2]
         per_partition.setdefault(part, []).append(spark.read.parquet(path).count())
     for sizes in per_partition.values():
         assert all(s == 10 for s in sizes[:-1])  # full commits, then one non-empty remainder
         assert 0 < sizes[-1] <= 10
-    assert index.publish(df, target, batch_size=10) == 25  # a resend overwrites the same commit files
-    assert target.read(spark).count() == 25
+    changed = df.withColumn("v", F.lit("y"))
+    assert index.publish(changed, target, batch_size=10) == 25  # a later publish replaces each record
+    back = target.read(spark)
+    assert back.count() == 25 and {r.v for r in back.collect()} == {"y"}
 
 
 def test_document_store_append_is_idempotent(spark, scratch):
