@@ -39,7 +39,8 @@ def running_sums(rows: DataFrame, order: Sequence[str], values: Mapping[str, Col
     """
     tie, part = "__row", "__part"
     keys = [*order, tie]
-    placed = rows.withColumns({f"__value_{n}": v.cast("long") for n, v in values.items()} | {tie: F.monotonically_increasing_id()})
+    # Stored before the sort, which reads its input twice: once to find the ranges.
+    placed = saved(rows.withColumns({f"__value_{n}": v.cast("long") for n, v in values.items()} | {tie: F.monotonically_increasing_id()}))
     placed = saved(placed.repartitionByRange(*keys).withColumn(part, F.spark_partition_id()))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy(part).agg(*[F.sum(f"__value_{n}").alias(f"__total_{n}") for n in values])
