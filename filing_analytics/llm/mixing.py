@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filing_analytics.llm.common import running_sums, saved, table, word_count
+from filing_analytics.llm.common import fingerprint, rows_of, running_sums, saved, table, word_count
 
 # Weights dealt to the sources in code-point order, repeating.
 WEIGHTS = (1, 2, 3)
@@ -60,6 +60,18 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
             .drop("__source", "__none", "__key", "__before", "__start"))
 
 
+def draw_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``text`` and more), each row as often as the mix takes it.
+
+    The document at which a source's budget ends is taken whole if more than half of it is
+    within. Texts without words cost nothing and are taken once.
+    """
+    sized = docs.select("doc_id", "source", fingerprint("text").alias("text_key"), word_count("text").alias("words"))
+    mixed = mix_sources(sized, F.col("words"))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("epochs") + (2 * F.col("extra") > F.col("size")).cast("long"))
+    return rows_of(docs, mixed.select("doc_id", "text_key", copies.alias("copies")))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("words"))
