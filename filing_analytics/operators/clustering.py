@@ -15,8 +15,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of centres accepted as a constant inside a plan.
-MAX_CENTRES = 10_000
+
+def vector_length(points: DataFrame) -> int:
+    """Length that most of the vectors without nulls have (ties: the shorter); vectors of other lengths are left out."""
+    whole = points.where((F.size("features") > 0) & ~F.exists("features", lambda x: x.isNull()))
+    common = whole.groupBy(F.size("features").alias("dim")).count().orderBy(F.col("count").desc(), "dim").first()
+    return common["dim"] if common else 0
 
 
 def valid_points(points: DataFrame, dim: int) -> DataFrame:
@@ -37,8 +41,6 @@ def _squared_distances(features: Column, centres: Column) -> Column:
 
 def assign_clusters(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Nearest centre of each point (ties to the lower index) and the squared distance."""
-    if len(centres) > MAX_CENTRES:
-        raise ValueError(f"{len(centres)} centres exceed the limit of {MAX_CENTRES}")
     d = _squared_distances(F.col("features"), centres_literal(centres))
     scored = valid_points(points, len(centres[0])).select("id", d.alias("_d"))
     best = F.array_min("_d")
@@ -63,7 +65,7 @@ def fit_kmeans(points: DataFrame, k: int = 5, iterations: int = 6, seed: int = 4
                dim: int | None = None) -> list[list[float]]:
     """Fit k-means on the valid points (cached across iterations) and return the centres."""
     if dim is None:
-        dim = points.select(F.max(F.size("features"))).first()[0]
+        dim = vector_length(points)
     if k == 1:
         ok = valid_points(points, dim)
         means = ok.select(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dim)]).first()

@@ -15,7 +15,7 @@ MISSING_TEXT = "errordata"
 PADDED_TIME = 1483027200
 PLACEHOLDER_TIME = 1480089600
 
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 
 
 def iso_epoch_seconds(col: Column) -> Column:

@@ -2,8 +2,10 @@
 
 From the start of a text, the longest dictionary word beginning at the
 current position is taken (one character when none matches) and the scan
-continues after it. The dictionary is data-sized (it grows with the corpus),
-so it is not assumed to fit in a task: every substring that could be a
+continues after it. A dictionary of at most ``BROADCAST_BYTES`` is sent to the
+tasks, which walk the texts in Arrow batches and try only the word lengths
+that exist for the next two characters. A larger one is not assumed to fit
+in a task: every substring that could be a
 dictionary word (lengths 2 to the longest word) is generated per position and
 joined with the dictionary, which is broadcast only after a row-count check;
 beyond that, frequent words are split off and served by broadcast and the
@@ -15,7 +17,7 @@ it runs in a vectorised pandas UDF over Arrow batches.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
@@ -25,6 +27,36 @@ from filing_analytics.operators.skew import keyed_join
 # Words made only of Unicode punctuation or symbol characters are dropped.
 PUNCTUATION_ONLY = r"^[\p{P}\p{S}]+$"
 
+# Largest dictionary, in bytes of its words, that every task holds in memory.
+BROADCAST_BYTES = 32_000_000
+
+
+def longest_matches(text: str, words: set[str], lengths: dict[str, list[int]]) -> list[str]:
+    """Words of ``text``; ``lengths`` holds the word lengths, longest first, for each pair of first characters."""
+    found, at = [], 0
+    while at < len(text):
+        size = next((n for n in lengths.get(text[at:at + 2], ()) if text[at:at + n] in words), 1)
+        found.append(text[at:at + size])
+        at += size
+    return found
+
+
+def _walk_with(words: DataFrame, text: Column) -> Column:
+    """Words of a text column by a dictionary small enough for every task."""
+    known = words.sparkSession.sparkContext.broadcast([r["word"] for r in words.toLocalIterator()])
+    ready: list[tuple[set[str], dict[str, list[int]]]] = []
+
+    @pandas_udf(ArrayType(StringType()))
+    def walk(texts: pd.Series) -> pd.Series:
+        if not ready:
+            lengths: dict[str, set[int]] = {}
+            for word in known.value:
+                lengths.setdefault(word[:2], set()).add(len(word))
+            ready.append((set(known.value), {k: sorted(v, reverse=True) for k, v in lengths.items()}))
+        return texts.map(lambda t: longest_matches(t, *ready[0]))
+
+    return walk(text)
+
 
 @pandas_udf(ArrayType(StringType()))
 def _walk(positions: pd.Series, lengths: pd.Series, words: pd.Series) -> pd.Series:
@@ -43,10 +75,11 @@ def _walk(positions: pd.Series, lengths: pd.Series, words: pd.Series) -> pd.Seri
     return pd.Series(out)
 
 
-def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned") -> DataFrame:
+def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned",
+            broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Forward-longest-match words of ``text_col`` for every ``doc_id``.
 
-    ``dictionary`` has one column ``word``. Texts become one row per
+    ``dictionary`` has one column ``word``. Beyond ``broadcast_bytes`` texts become one row per
     character; a window over each document gives every position the
     characters that follow it, so the candidate pieces of lengths 2 to the
     longest word are built without copying the text into every row. Pieces
@@ -54,6 +87,9 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned")
     fallback, and one grouping per document hands them to the walk.
     """
     words = dictionary.select("word").where(F.length("word") >= 2).distinct()
+    if (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) <= broadcast_bytes:
+        walked = texts.select("doc_id", _walk_with(words, F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
+        return walked.select("doc_id", F.filter("words", lambda w: ~w.rlike(PUNCTUATION_ONLY)).alias("words"))
     longest = int(dictionary.select(F.max(F.length("word"))).first()[0] or 1)
     chars = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit("(?s)(.)"), 1)
     docs = texts.select("doc_id", chars.alias("chars"))

@@ -5,7 +5,7 @@ of all tables, one vertex receiving a tenth of all edges). When the keyed side
 is proven small it is simply broadcast. Otherwise the hot keys are found with a
 grouped count (combined on the map side, so it costs one small shuffle), the
 large side is split into hot and cold rows, the keyed rows of the hot keys -
-at most ``max_hot_keys`` rows - are broadcast to the hot rows, and only the
+one row for each - are broadcast to the hot rows, and only the
 cold rows take part in a shuffle join. No task ever receives all rows of a hot
 key.
 """
@@ -20,21 +20,24 @@ from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root
 
 def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
                max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot_rows: int = 1_000_000,
-               max_hot_keys: int = 10_000) -> DataFrame:
+               max_hot_keys: int | None = None) -> DataFrame:
     """Join ``large`` with ``keyed`` (unique ``key``) as an inner or left join.
 
     ``hot_rows`` is the number of rows of ``large`` above which a key is
-    treated as hot; at most ``max_hot_keys`` of the hottest keys are split off.
+    treated as hot, so there are at most as many hot keys as ``large`` has
+    multiples of it; ``max_hot_keys`` splits off only the hottest.
     """
     if how not in ("inner", "left"):
         raise ValueError("keyed_join supports inner and left joins")
+    checkpoint_root(large.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return large.join(F.broadcast(keyed), key, how)
     hot = (large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") >= hot_rows)
-           .orderBy(F.col("_rows").desc()).limit(max_hot_keys)
-           .select(key, F.lit(True).alias("_hot")))
-    checkpoint_root(large.sparkSession)
+           .where(F.col("_rows") >= hot_rows))
+    if max_hot_keys is not None:
+        hot = hot.orderBy(F.col("_rows").desc()).limit(max_hot_keys)
+    hot = hot.select(key, F.lit(True).alias("_hot"))
     hot = F.broadcast(hot.checkpoint(eager=True))
     tagged = large.join(hot, key, "left")
     hot_rows_df = tagged.where(F.col("_hot")).drop("_hot")

@@ -21,8 +21,9 @@ DEFAULT_BUCKETS = 2 ** 20
 
 
 def one_per_doc(notices: DataFrame) -> DataFrame:
-    """Keep one row per doc_id (copies are interchangeable)."""
-    return notices.dropDuplicates(["doc_id"])
+    """Keep one row per doc_id: of differing copies the smallest, text first, so that every use takes the same one."""
+    rest = sorted((c for c in notices.columns if c != "doc_id"), key=lambda c: c not in ("text", "body"))
+    return notices.groupBy("doc_id").agg(F.min(F.struct(*rest)).alias("copy")).select("doc_id", "copy.*").select(notices.columns)
 
 
 def tokenize(notices: DataFrame) -> DataFrame:

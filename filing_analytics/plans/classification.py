@@ -3,6 +3,8 @@ product records published and source documents marked done."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,13 +217,15 @@ FROM filing_docs
 
 
 def publish_products(table_docs: DataFrame, term_lists: DataFrame, filing_docs: DataFrame,
-                     out_dir: str) -> DataFrame:
+                     out_dir: str, run: str | None = None) -> DataFrame:
     """The whole classification job over pending tables, writing under ``out_dir``.
 
     Writes the classification, the issuer join, appends product documents to
     ``out_dir/products`` (ids already stored are skipped, so a rerun adds no
     duplicates) and writes a snapshot of the table documents with the
-    published tables marked done. Returns the product store.
+    published tables marked done to ``out_dir/table_docs_marked/<run>``. Every
+    run needs a ``run`` name of its own (by default a new one), so the
+    next run can read the snapshot of the last. Returns the product store.
     """
     spark = table_docs.sparkSession
     pending = table_docs.where(F.col("state") == 0)
@@ -233,15 +237,18 @@ def publish_products(table_docs: DataFrame, term_lists: DataFrame, filing_docs:
     issued = spark.read.parquet(f"{out_dir}/issued")
     stores.append_documents(product_records(issued), f"{out_dir}/products", "table_id")
     snapshot = table_state_snapshot(table_docs, issued.select("table_id"))
-    snapshot.write.mode("overwrite").parquet(f"{out_dir}/table_docs_marked")
+    snapshot.write.parquet(f"{out_dir}/table_docs_marked/{run or uuid.uuid4().hex}")
     return stores.read_documents(spark, f"{out_dir}/products")
 
 
-def publish_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole classification job: pending tables to published product records, then marked done."""
+def publish_product_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Whole classification job: pending tables to published product records, then marked done.
+
+    Runs that name the same ``store`` share one product store: a rerun after a stop adds only what is missing.
+    """
     docs, terms = _inputs(spark, data_dir)
     filings = files.read_table(spark, data_dir, "filing_docs")
-    return publish_products(docs, terms, filings, work_dir(spark, "publish_products"))
+    return publish_products(docs, terms, filings, work_dir(spark, "publish_products", store))
 
 
 def issuer_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def kmeans_cost_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
                       iterations: int = 6, seed: int = 42) -> DataFrame:
     """Clustering cost for each k."""
     points = _points(spark, data_dir)
-    dim = points.select(F.max(F.size("features"))).first()[0]
+    dim = KM.vector_length(points)
     valid = KM.valid_points(points, dim).persist()
     try:
         rows = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filing_analytics.operators import filings as FL
 from filing_analytics.operators import index as IX
@@ -134,10 +135,14 @@ def index_records(table_docs: DataFrame) -> DataFrame:
 
 
 def publish_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole index job: records sent to the index in batches, then the index content read back."""
+    """Whole index job: records sent to the index in batches, then the index content read back.
+
+    The number of records sent is stored beside the index, in ``<index>-sent``.
+    """
     target = index.FileIndex(work_dir(spark, "search_index"))
     sent = index.publish(index_records(files.read_table(spark, data_dir, "table_docs")), target)
     log.info("sent %d index records to %s", sent, target.path)
+    spark.range(1).select(F.lit(sent).cast("long").alias("sent")).write.mode("append").parquet(f"{target.path}-sent")
     return target.read(spark).select(*IX.INDEX_FIELDS)
 
 
@@ -150,12 +155,12 @@ FROM ({SANITIZE_SQL})
 
 
 def delete_index_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index without the error records of oversized summaries, written as a new snapshot."""
+    """Index after its error records of oversized summaries were deleted."""
     target = index.FileIndex(work_dir(spark, "search_index"))
     index.publish(index_records(files.read_table(spark, data_dir, "table_docs")), target)
     current = target.read(spark)
-    kept = IX.not_matching(current, IX.error_records(current)).select(*IX.INDEX_FIELDS)
-    return stores.write_snapshot(kept, work_dir(spark, "search_index_pruned"))
+    target.delete(current.where(IX.error_records(current)))
+    return target.read(spark).select(*IX.INDEX_FIELDS)
 
 
 DELETE_INDEX_SQL = f"""

@@ -36,10 +36,10 @@ def key_json_lines(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 
 
 def read_key_json(spark: SparkSession, path: str) -> DataFrame:
-    """Split ``key,json`` lines at the first comma into ``key`` and ``json`` text."""
+    """Split lines of a key, a comma and a JSON object into ``key`` and ``json`` text; a key may hold commas."""
     lines = spark.read.text(path)
-    return lines.select(F.regexp_extract("value", r"^([^,]*),", 1).alias("key"),
-                        F.regexp_extract("value", r"^[^,]*,(?s)(.*)$", 1).alias("json"))
+    return lines.select(F.regexp_extract("value", r"(?s)^(.*?),\{", 1).alias("key"),
+                        F.regexp_extract("value", r"(?s)^.*?,(\{.*)$", 1).alias("json"))
 
 
 def read_document_dump(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

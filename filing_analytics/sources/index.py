@@ -7,9 +7,9 @@ retried task sends again overwrites the same documents instead of adding
 copies. The job returns how many records were sent.
 
 ``FileIndex`` is an index kept as Parquet files, one file per commit, named
-by publish run, partition and batch, so a batch resent by a retried task
-replaces its own file while a later publish adds new files. Reading it keeps
-the record of the latest publish per id.
+by publish run, partition, batch and task attempt, so attempts of one task
+that overlap never touch each other's files. Reading it keeps the record of
+the latest publish per id, unless the id was deleted since.
 """
 
 from __future__ import annotations
@@ -52,12 +52,24 @@ class FileIndex:
         """The same index, with commits of one publish run named by ``run``."""
         return FileIndex(self.path, run)
 
+    def prepare(self, records: DataFrame, key: str = "id") -> None:
+        """Store the columns of ``records``, so that an index without any record can be read."""
+        records.limit(0).write.mode("append").parquet(self.path)
+        records.limit(0).select(key, F.lit("").alias("deleted")).write.mode("append").parquet(f"{self.path}-deleted")
+
+    def delete(self, ids: DataFrame, key: str = "id") -> None:
+        """Remove the records with the given ids; a later publish may add them again."""
+        ids.select(key, F.lit(run_tag()).alias("deleted")).write.mode("append").parquet(f"{self.path}-deleted")
+
     def read(self, spark: SparkSession, key: str = "id") -> DataFrame:
-        """Current index content: the record of the latest commit per id."""
+        """Current index content: the record of the latest commit per id, without deleted ones."""
         raw = spark.read.parquet(self.path).withColumn("_file", F.input_file_name())
         latest = raw.groupBy(key).agg(F.max_by(F.struct(*[c for c in raw.columns if c not in (key, "_file")]),
-                                               "_file").alias("r"))
-        return latest.select(key, "r.*")
+                                               "_file").alias("r"), F.max("_file").alias("_file"))
+        latest = latest.withColumn("_run", F.regexp_extract("_file", r"commit-([0-9a-z]+)-[^/]*$", 1))
+        deleted = spark.read.parquet(f"{self.path}-deleted").groupBy(key).agg(F.max("deleted").alias("_deleted"))
+        current = latest.join(deleted, key, "left").where(F.col("_deleted").isNull() | (F.col("_deleted") < F.col("_run")))
+        return current.select(key, "r.*")
 
 
 class FileIndexClient:
@@ -73,6 +85,7 @@ class FileIndexClient:
         ctx = TaskContext.get()
         self._part = ctx.partitionId() if ctx else 0
         self._run = run
+        self._attempt = uuid.uuid4().hex[:12]
         self._batch = 0
         self._pending: list[pa.Table] = []
 
@@ -83,7 +96,7 @@ class FileIndexClient:
         if not self._pending:
             return
         table = pa.concat_tables(self._pending)
-        name = f"{self._root}/commit-{self._run}-{self._part:05d}-{self._batch:06d}.parquet"
+        name = f"{self._root}/commit-{self._run}-{self._part:05d}-{self._batch:06d}-{self._attempt}.parquet"
         tmp = f"{self._root}/.tmp-{uuid.uuid4().hex}"
         pq.write_table(table, tmp, filesystem=self._fs)
         self._fs.move(tmp, name)
@@ -94,6 +107,11 @@ class FileIndexClient:
         self._pending = []
 
 
+def run_tag() -> str:
+    """A name for a publish or delete run that sorts by time."""
+    return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
 def publish(records: DataFrame, client_factory: Callable[[], IndexClient],
             batch_size: int = DEFAULT_BATCH) -> int:
     """Send ``records`` to the index; returns the number of records sent.
@@ -101,8 +119,10 @@ def publish(records: DataFrame, client_factory: Callable[[], IndexClient],
     A factory with ``for_run`` gets a run tag that sorts by time, so the
     commits of this call are told apart from earlier publishes.
     """
+    if hasattr(client_factory, "prepare"):
+        client_factory.prepare(records)
     if hasattr(client_factory, "for_run"):
-        client_factory = client_factory.for_run(f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}")
+        client_factory = client_factory.for_run(run_tag())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
