@@ -69,9 +69,9 @@ def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     as one row, so ``copies`` counts for all of them together.
     """
     wanted = (chosen.groupBy("doc_id", "text_key").agg(F.sum("copies").alias("__copies")).where("__copies > 0")
-              .select(F.coalesce("doc_id", F.lit(0)).alias("__id"), F.col("doc_id").isNull().alias("__no_id"), "text_key", "__copies"))
-    keyed = docs.withColumns({"__id": F.coalesce("doc_id", F.lit(0)), "__no_id": F.col("doc_id").isNull(), "text_key": fingerprint("text")})
-    keys = ["__id", "__no_id", "text_key"]
+              .select(F.coalesce("doc_id", F.lit(0)).alias("__id"), F.col("doc_id").isNull().alias("__no_id"), F.col("text_key").alias("__text"), "__copies"))
+    keyed = docs.withColumns({"__id": F.coalesce("doc_id", F.lit(0)), "__no_id": F.col("doc_id").isNull(), "__text": fingerprint("text")})
+    keys = ["__id", "__no_id", "__text"]
     found = keyed.join(wanted, keys).dropDuplicates(keys)
     repeated = found.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return repeated.select(docs.columns)

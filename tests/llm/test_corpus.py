@@ -210,3 +210,24 @@ def test_words_match_a_plain_split():
         spans = [bytes(data[a:b]).decode() for a, b in zip(starts, ends)]
         found += [spans[a:b] for a, b in zip(first[:-1], first[1:])]
     assert found == [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+
+
+def test_empty_tables(spark, odd):
+    none = odd.limit(0)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    vectors = spark.createDataFrame([], "vec_id long, vector array<double>")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for result in (exact.drop_exact_copies(none), near.drop_near_copies(none), mixing.draw_mix(none), toxicity.drop_toxic(none, labels),
+                   packing.pack_sequences(none, ranks), passages.repeated_passages(none), licenses.find_licenses(none),
+                   chat.rotate_perspectives(turns), neighbours.nearest(vectors, vectors)):
+        assert result.count() == 0
+
+
+def test_pipeline_stages_keep_columns_and_odd_rows(spark, odd):
+    labels = spark.createDataFrame([(3, 0)], "doc_id long, toxic int")
+    more = odd.withColumns({"text_key": F.lit("own"), "score": F.lit(1), "size": F.lit(2)})
+    for result in (toxicity.drop_toxic(odd, labels), exact.drop_exact_copies(odd), near.drop_near_copies(odd), mixing.draw_mix(odd)):
+        assert result.columns == odd.columns and result.count() > 0
+    for result in (exact.drop_exact_copies(more), near.drop_near_copies(more), mixing.draw_mix(more)):
+        assert result.columns == more.columns and {r["text_key"] for r in result.collect()} == {"own"}
