@@ -78,7 +78,8 @@ def _merge(k: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     return run
 
 
-def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
+def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20,
+            query_rows: int = QUERY_ROWS, candidate_rows: int = CANDIDATE_ROWS) -> DataFrame:
     """The ``k`` candidates with the largest inner product with each query, exactly.
 
     Both sides have ``vec_id`` and ``vector``. Returns ``query_id``, ``rank``
@@ -99,12 +100,14 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame
         one = saved(own.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("vector").alias("vector"))
                     .withColumn("dims", F.size("vector")))
         count = max(1, -(-one.count() // size))
-        return one.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count))), count
-
-    asked, query_blocks = blocks(queries, QUERY_ROWS)
-    offered, tiles = blocks(candidates, CANDIDATE_ROWS)
-    asked = asked.withColumnRenamed("block", "query_block").withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    offered = offered.withColumnRenamed("block", "tile").withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+        return one.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count).cast("long"))), count
+
+    asked, query_blocks = blocks(queries, query_rows)
+    offered, tiles = blocks(candidates, candidate_rows)
+    # Both sides need keys of one type, or equal keys are dealt to different tasks.
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    asked = asked.withColumnRenamed("block", "query_block").withColumn("tile", every(tiles))
+    offered = offered.withColumnRenamed("block", "tile").withColumn("query_block", every(query_blocks))
     keys = ["query_block", "tile", "dims"]
     lists = asked.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInPandas(_tile(k), RESULT)
     while tiles > 1:

@@ -151,12 +151,17 @@ def test_nearest_against_brute_force(spark):
     rows += [(60 + i, rows[3][1]) for i in range(5)]
     odd = [(90, None), (91, [0.0] * 8), (92, [float("nan")] * 8), (93, [None] * 8), (94, []), (None, [1.0] * 8), (3, rows[3][1])]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>")
-    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in neighbours.nearest(vectors.where("vec_id % 3 = 0"), vectors, 7).collect()}
     want = {}
     for q, v in rows[::3]:
         ranked = sorted((-float(np.sum(np.array(v) * np.array(c))), i) for i, c in rows if i != q)
         want |= {(q, n + 1): i for n, (_, i) in enumerate(ranked[:7])}
-    assert got == want
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for size in (1000, 9):
+            found = neighbours.nearest(vectors.where("vec_id % 3 = 0"), vectors, 7, size, size).collect()
+            assert {(r["query_id"], r["rank"]): r["vec_id"] for r in found} == want and len(found) == len(want)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_perspectives(spark):
