@@ -88,3 +88,38 @@ def scan_collection(spark: SparkSession, path: str, fields: Sequence[str], where
     if where is not None:
         df = df.where(where)
     return df.select(*fields)
+
+
+def listed_terms(list_files: DataFrame) -> DataFrame:
+    """``name, term`` for every term in vocabulary files given as rows of ``name``, ``layout`` and ``content``.
+
+    A ``one_line`` file separates terms by white space, any other has one
+    term per line, which may hold spaces. Repeats are kept, blanks are not.
+    """
+    between = F.when(F.col("layout") == "one_line", F.lit(r"[ \t\r\n]+")).otherwise(F.lit(r"[\r\n]+"))
+    terms = list_files.select("name", F.explode(F.split("content", between)).alias("term"))
+    return terms.select("name", F.regexp_replace("term", r"^[ \t]+|[ \t]+\z", "").alias("term")).where(F.col("term") != "")
+
+
+def rating_fields(lines: DataFrame) -> DataFrame:
+    """``line_no, user, item, rating`` from lines of ``user,item,rating``; a field that is missing or malformed is null."""
+    fields = F.split("line", ",", -1)
+
+    def number(at: int, pattern: str, kind: str) -> Column:
+        text = F.regexp_replace(F.get(fields, F.lit(at)), r"^ +| +\z", "")
+        return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
+
+    whole, decimal = r"[+-]?[0-9]+", r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    rating = number(2, decimal, "double")
+    return lines.select("line_no", number(0, whole, "int").alias("user"), number(1, whole, "int").alias("item"),
+                        F.when(F.abs(rating) < float("inf"), rating).alias("rating"))
+
+
+def read_vocabulary_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vocabularies and stop lists as named terms."""
+    return listed_terms(read_table(spark, data_dir, "vocabulary_files"))
+
+
+def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommender's raw rating lines as typed ratings."""
+    return rating_fields(read_table(spark, data_dir, "rating_lines"))

@@ -83,3 +83,16 @@ def test_segmentation_is_the_same_with_small_and_large_dictionaries(spark):
         assert {r["doc_id"]: r["words"] for r in segment.segment(texts, words, broadcast_bytes=limit).collect()} == want
     long_word = words.unionByName(spark.range(1).select(F.repeat(F.lit("z"), 200).alias("word")))
     assert {r["doc_id"]: r["words"] for r in segment.segment(texts, long_word).collect()} == want
+
+
+def test_vocabulary_files(spark):
+    rows = [("a", "one_line", " x  y\tx\r\nz "), ("b", "term_per_line", "two words \r\n\r\n\tx\rx\n"), ("c", "one_line", "")]
+    got = files.listed_terms(spark.createDataFrame(rows, "name string, layout string, content string")).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "x"), ("a", "x"), ("a", "y"), ("a", "z"), ("b", "two words"), ("b", "x"), ("b", "x")]
+
+
+def test_rating_lines(spark):
+    lines = ["1, 2 ,3.5", "3.0,+7,1e1,x", "99999999999,-1,NaN", "", "user,item,rating", "１,2,4.5f", "5,6", "1,1,1e999"]
+    got = files.rating_fields(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")).orderBy("line_no").collect()
+    assert [tuple(r)[1:] for r in got] == [(1, 2, 3.5), (None, 7, 10.0), (None, -1, None), (None, None, None), (None, None, None),
+                                           (None, 2, None), (5, 6, None), (1, 1, None)]
