@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,25 +51,48 @@ def normalize_filings(docs: DataFrame) -> DataFrame:
     )
 
 
-def filing_times(docs: DataFrame) -> DataFrame:
+def filing_times(docs: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Filing documents keyed by trimmed object id, with parsed epoch time."""
     return docs.select(
         F.trim(F.col("_id").getField("$oid")).alias("file_id"),
         "src_id", "stock_name", "stock_code",
-        iso_epoch_seconds(F.col("time").getField("$date")).alias("time"),
+        iso_epoch_seconds(F.col("time").getField("$date")).alias("time"), *more,
     )
 
 
-def latest_filing(docs: DataFrame) -> DataFrame:
-    """One filing per key: the latest time wins (null or invalid lowest), then the larger src_id."""
-    rows = filing_times(docs)
+def latest_filing(docs: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """One filing per key: the latest time wins (null or invalid lowest), then the larger src_id.
+
+    ``more`` names further columns of ``docs`` to return.
+    """
+    rows = filing_times(docs, more)
     order = F.struct(F.coalesce("time", F.lit(-(2 ** 62))).alias("t"),
                      F.coalesce("src_id", F.lit("")).alias("s"),
                      F.coalesce("stock_name", F.lit("")).alias("n"),
-                     F.coalesce("stock_code", F.lit("")).alias("c"))
-    best = F.max_by(F.struct("stock_name", "stock_code", "src_id", "time"), order)
+                     F.coalesce("stock_code", F.lit("")).alias("c"), *[F.coalesce(c, F.lit("")).alias(c) for c in more])
+    best = F.max_by(F.struct("stock_name", "stock_code", "src_id", "time", *more), order)
     return (rows.groupBy("file_id").agg(best.alias("f"))
-            .select("file_id", "f.stock_name", "f.stock_code", "f.src_id", "f.time"))
+            .select("file_id", "f.stock_name", "f.stock_code", "f.src_id", "f.time", *[f"f.{c}" for c in more]))
+
+
+def filings_between(docs: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The winning filing of each key whose time is in a period, with ``year``, ``type`` and ``industry``.
+
+    ``start`` (included) and ``end`` (excluded) are instants such as
+    ``2016-01-01T00:00:00.000Z``; with either, filings without a valid time are
+    left out. Rows before ``start`` are skipped in the scan: no such row can
+    win over one in the period. A later copy can move a filing out of the
+    period, so ``end`` applies to the winners.
+    """
+    instant = F.col("time").getField("$date")
+    if start is not None:
+        docs = docs.where(instant >= start)
+    filings = latest_filing(docs, ("type", "industry"))
+    for bound, inside in ((start, F.col("time") >= iso_epoch_seconds(F.lit(start))), (end, F.col("time") < iso_epoch_seconds(F.lit(end)))):
+        if bound is not None:
+            filings = filings.where(inside)
+    return filings.select("file_id", "stock_code", F.year(F.timestamp_seconds("time")).alias("year"),
+                          *[_commas_to_spaces(F.coalesce(c, F.lit(""))).alias(c) for c in ("type", "industry")])
 
 
 def repair_lines(lines: DataFrame, arity: int = 9, min_length: int = 60) -> DataFrame:

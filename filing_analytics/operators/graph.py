@@ -129,6 +129,82 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int | None = N
         e.unpersist()
 
 
+def vertex_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every ``id`` that is a vertex or the end of an edge, once."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    return vertices.select("id").unionByName(ends).distinct()
+
+
+def _linked_to_lowest(links: DataFrame, larger: bool) -> DataFrame:
+    """Links ``a, b`` (``a`` > ``b``) that tie the neighbours of every node to the lowest of them.
+
+    With ``larger``, a node ties its larger neighbours to the lowest node it
+    knows; otherwise it ties itself and its smaller neighbours to it.
+    """
+    near = links.select("a", "b")
+    if larger:
+        near = near.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = near.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    known = keyed_join(near, lowest, "a")
+    if larger:
+        moved = known.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = known.where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
+            lowest.select("a", F.col("low").alias("b")))
+    return moved.distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+    """``id, component``: the smallest id that each id reaches over edges in either direction.
+
+    Every round links the neighbours of each node to the lowest of them, first
+    the larger neighbours, then the smaller ones. Chains shorten by a factor
+    each round, so long chains take few rounds. It ends when every node hangs
+    directly on the lowest of its component, and raises if that takes more
+    than ``max_iterations`` rounds.
+    """
+    checkpoint_root(vertices.sparkSession)
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct().checkpoint(eager=True))
+    for _ in range(max_iterations):
+        several = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        if several.isEmpty() and links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+            break
+        links = _linked_to_lowest(_linked_to_lowest(links, larger=True), larger=False).checkpoint(eager=True)
+    else:
+        raise RuntimeError(f"components did not settle in {max_iterations} iterations")
+    found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    return vertex_ids(vertices, edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tolerance: float = 0.01,
+             max_iterations: int = 1000) -> DataFrame:
+    """``id, rank`` where a rank is ``reset`` plus (1 - ``reset``) times the shares of rank that edges bring in.
+
+    A vertex shares its rank equally among its edge rows; ranks are not
+    normalised. Ranks start at ``reset`` and only grow. Once no rank grows by
+    more than ``tolerance * reset`` in a round, all that is still missing from
+    a rank is below ``tolerance`` times the rank, and the rounds end. Raises if
+    ``max_iterations`` rounds don't get there.
+    """
+    checkpoint_root(vertices.sparkSession)
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("edges"))
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    shares = keyed_join(pairs, out, "src").select(
+        F.col("src").alias("id"), "dst", (F.col("n") / F.col("edges")).alias("share")).checkpoint(eager=True)
+    ranks = vertex_ids(vertices, edges).select("id", F.lit(float(reset)).alias("rank"), F.lit(0.0).alias("growth")).checkpoint(eager=True)
+    for _ in range(max_iterations):
+        passed = keyed_join(shares, ranks.select("id", "rank"), "id", stored=True).select(
+            F.col("dst").alias("id"), F.lit(0.0).alias("old"), (F.col("share") * F.col("rank")).alias("got"))
+        summed = (ranks.select("id", F.col("rank").alias("old"), F.lit(0.0).alias("got")).unionByName(passed)
+                  .groupBy("id").agg(F.sum("old").alias("old"), F.sum("got").alias("got")))
+        new = F.lit(float(reset)) + F.lit(1.0 - reset) * F.col("got")
+        ranks = summed.select("id", new.alias("rank"), (new - F.col("old")).alias("growth")).checkpoint(eager=True)
+        if ranks.where(F.col("growth") > tolerance * reset).isEmpty():
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_iterations} iterations")
+
+
 def sum_by_vertex(vertices: DataFrame, messages: DataFrame) -> DataFrame:
     """Sum of ``(id, value)`` messages per id present in ``vertices``.
 

@@ -20,17 +20,19 @@ from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root
 
 def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
                max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot_rows: int = 1_000_000,
-               max_hot_keys: int | None = None) -> DataFrame:
+               max_hot_keys: int | None = None, stored: bool = False) -> DataFrame:
     """Join ``large`` with ``keyed`` (unique ``key``) as an inner or left join.
 
     ``hot_rows`` is the number of rows of ``large`` above which a key is
     treated as hot, so there are at most as many hot keys as ``large`` has
-    multiples of it; ``max_hot_keys`` splits off only the hottest.
+    multiples of it; ``max_hot_keys`` splits off only the hottest. ``keyed`` is
+    computed once into the checkpoint folder, unless it is ``stored`` already.
     """
     if how not in ("inner", "left"):
         raise ValueError("keyed_join supports inner and left joins")
     checkpoint_root(large.sparkSession)
-    keyed = keyed.checkpoint(eager=True)
+    if not stored:
+        keyed = keyed.checkpoint(eager=True)
     if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return large.join(F.broadcast(keyed), key, how)
     hot = (large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))

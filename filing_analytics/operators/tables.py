@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filing_analytics.functions import delete_chars, java_hash, split_nonempty
+from filing_analytics.functions import delete_chars, java_hash, split_nonempty, strip_whitespace
+from filing_analytics.operators.skew import keyed_join
 
 # Forecast-year tokens that the classifier counts twice in a token bag.
 FORECAST_YEARS = ("2012E", "2013E", "2014E", "2015E", "2016E")
@@ -152,3 +153,27 @@ def guard_oversize(summaries: DataFrame, title_limit: int = 80, header_limit: in
          else F.when(bad, F.lit(ERROR_HASH)).otherwise(F.col(c)).alias(c) if c == "table_data_hash"
          else F.col(c))
         for c in summaries.columns])
+
+
+def table_figures(tables: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every number in the body of the labelled tables with the item of its row and the period of its column.
+
+    ``labelled`` is ``(table_id, label)``; a table with several labels counts
+    for each. The first row and column hold the headings. Thousands commas are
+    dropped; cells with anything else than a plain number give no row. Only
+    labelled tables are taken apart.
+    """
+    labels = labelled.groupBy("table_id").agg(F.collect_set("label").alias("labels"))
+    wanted = keyed_join(tables.select("_id", "data", table_id().alias("table_id")), labels, "table_id")
+    # The cells of a table are in one task already, so neither window moves them.
+    cells = table_cells(wanted).where(F.col("row").isNotNull() & F.col("column").isNotNull())
+
+    def heading(along: str, across: str) -> Column:
+        here = F.when(F.col(across) == 0, F.col("cell_no"))
+        return strip_whitespace(F.min_by(F.struct("text"), here).over(Window.partitionBy("table_id", along))["text"])
+
+    number = F.replace(strip_whitespace("text"), F.lit(","), F.lit(""))
+    figures = cells.withColumns({"item": heading("row", "column"), "period": heading("column", "row"), "number": number}).where(
+        (F.col("row") > 0) & (F.col("column") > 0) & F.col("number").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"))
+    return keyed_join(figures, labels, "table_id").select(
+        "table_id", F.explode("labels").alias("label"), "cell_no", "item", "period", F.col("number").cast("double").alias("amount"))

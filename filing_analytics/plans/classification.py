@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filing_analytics.operators import joins, rules
 from filing_analytics.operators import tables as T
+from filing_analytics.operators.filings import filings_between
 from filing_analytics.plans.sql import (
     BANK_SQL,
     FILTERED_BAGS_SQL,
@@ -217,7 +218,7 @@ FROM filing_docs
 
 
 def publish_products(table_docs: DataFrame, term_lists: DataFrame, filing_docs: DataFrame,
-                     out_dir: str, run: str | None = None) -> DataFrame:
+                     out_dir: str, run: str | None = None, published: DataFrame | None = None) -> DataFrame:
     """The whole classification job over pending tables, writing under ``out_dir``.
 
     Writes the classification, the issuer join, appends product documents to
@@ -225,19 +226,23 @@ def publish_products(table_docs: DataFrame, term_lists: DataFrame, filing_docs:
     duplicates) and writes a snapshot of the table documents with the
     published tables marked done to ``out_dir/table_docs_marked/<run>``. Every
     run needs a ``run`` name of its own (by default a new one), so the
-    next run can read the snapshot of the last. Returns the product store.
+    next run can read the snapshot of the last. A store that doesn't exist yet
+    starts with the records in ``published``, if given. Returns the product store.
     """
     spark = table_docs.sparkSession
+    run = run or uuid.uuid4().hex
+    if published is not None:
+        stores.start_collection(published, f"{out_dir}/products")
     pending = table_docs.where(F.col("state") == 0)
     classified = rules.classify_general(rule_bags(pending), term_lists)
-    classified.write.mode("overwrite").parquet(f"{out_dir}/classified")
-    classified = spark.read.parquet(f"{out_dir}/classified")
+    classified.write.parquet(f"{out_dir}/classified/{run}")
+    classified = spark.read.parquet(f"{out_dir}/classified/{run}")
     issued = joins.attach_issuer(classified, filing_docs)
-    issued.write.mode("overwrite").parquet(f"{out_dir}/issued")
-    issued = spark.read.parquet(f"{out_dir}/issued")
+    issued.write.parquet(f"{out_dir}/issued/{run}")
+    issued = spark.read.parquet(f"{out_dir}/issued/{run}")
     stores.append_documents(product_records(issued), f"{out_dir}/products", "table_id")
     snapshot = table_state_snapshot(table_docs, issued.select("table_id"))
-    snapshot.write.parquet(f"{out_dir}/table_docs_marked/{run or uuid.uuid4().hex}")
+    snapshot.write.parquet(f"{out_dir}/table_docs_marked/{run}")
     return stores.read_documents(spark, f"{out_dir}/products")
 
 
@@ -286,3 +291,87 @@ SELECT f.stock_code, s.label, count(*) AS n_tables
 FROM ({STATEMENT_SQL}) s JOIN ({LATEST_FILING_SQL}) f ON {file_key_sql('s.table_id')} = f.file_id
 GROUP BY 1, 2
 """
+
+
+def product_records_with_state(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The classification job on a store that holds the products of earlier runs; the whole store afterwards."""
+    docs, terms = _inputs(spark, data_dir)
+    filings = files.read_table(spark, data_dir, "filing_docs")
+    published = files.read_table(spark, data_dir, "published_products")
+    return publish_products(docs, terms, filings, work_dir(spark, "known_products", store), published=published)
+
+
+RECORDS_WITH_STATE_SQL = f"""
+SELECT table_id, state, file_id, stock_name, stock_code, table_source, products, classify_type FROM published_products
+UNION ALL
+SELECT * FROM ({PUBLISH_PRODUCTS_SQL}) WHERE table_id NOT IN (SELECT trim(table_id) FROM published_products)
+"""
+
+
+def product_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which issuers name each product in their main-business tables, and how many share it."""
+    docs, terms = _inputs(spark, data_dir)
+    filings = files.read_table(spark, data_dir, "filing_docs")
+    return joins.shared_products(joins.attach_issuer(main_business_tables(docs, terms), filings))
+
+
+PRODUCT_ISSUERS_SQL = rf"""
+WITH p AS (SELECT DISTINCT table_id, stock_code, regexp_replace(unnest(products), '^\s+|\s+$', '', 'g') AS product
+           FROM ({ATTACH_ISSUER_SQL}) WHERE stock_code IS NOT NULL)
+SELECT product, stock_code, count(*) AS n_tables, count(*) OVER (PARTITION BY product) AS n_issuers
+FROM p WHERE product <> '' GROUP BY 1, 2
+"""
+
+
+def extract_statement_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the classified financial statements with issuer, item and period, written as a table."""
+    docs, terms = _inputs(spark, data_dir)
+    filings = files.read_table(spark, data_dir, "filing_docs")
+    figures = T.table_figures(docs, rules.classify_statements(rule_bags(docs), terms))
+    out = work_dir(spark, "statement_figures")
+    joins.add_stock_code(figures, filings).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+STATEMENT_FIGURES_SQL = rf"""
+WITH s AS (SELECT table_id, label FROM ({STATEMENT_SQL})),
+d AS (SELECT DISTINCT trim(_id) AS table_id, data FROM table_docs WHERE trim(_id) IN (SELECT table_id FROM s)),
+c AS (SELECT table_id, no::INT AS cell_no, c.row AS r, c."column" AS k, regexp_replace(c.text, '^\s+|\s+$', '', 'g') AS text
+      FROM (SELECT table_id, unnest(range(len(data))) AS no, unnest(data) AS c FROM d)),
+heads AS (SELECT *, row_number() OVER (PARTITION BY table_id, r, k ORDER BY cell_no) AS nth FROM c WHERE r = 0 OR k = 0)
+SELECT c.table_id, s.label, c.cell_no, f.stock_code, i.text AS item, p.text AS period, replace(c.text, ',', '')::DOUBLE AS amount
+FROM c JOIN s USING (table_id)
+LEFT JOIN heads i ON i.table_id = c.table_id AND i.k = 0 AND i.r = c.r AND i.nth = 1
+LEFT JOIN heads p ON p.table_id = c.table_id AND p.r = 0 AND p.k = c.k AND p.nth = 1
+LEFT JOIN ({LATEST_FILING_SQL}) f ON f.file_id = {file_key_sql('c.table_id')}
+WHERE c.r > 0 AND c.k > 0 AND regexp_full_match(replace(c.text, ',', ''), '-?[0-9]+(\.[0-9]+)?')
+"""
+
+
+FILING_ACTIVITY = """
+SELECT CAST(3 - bit_count(grouping_id()) AS INT) AS level, year, type, industry,
+       count(*) AS n_filings, count(DISTINCT stock_code) AS n_issuers
+FROM filings GROUP BY ROLLUP (year, type, industry)
+"""
+
+
+def filing_activity_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Filings and issuers in total, per year, per type in it, and per industry in that."""
+    filings = filings_between(files.read_table(spark, data_dir, "filing_docs"), start, end)
+    return files.query_view(filings, "filings", FILING_ACTIVITY)
+
+
+FILING_ACTIVITY_SQL = r"""
+WITH rows AS (
+  SELECT trim("_id"."$oid") AS file_id, stock_code, src_id, replace(coalesce(type, ''), ',', ' ') AS type,
+    replace(coalesce(industry, ''), ',', ' ') AS industry,
+    CASE WHEN regexp_full_match("time"."$date", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+         THEN try_cast(replace("time"."$date", 'Z', '') AS TIMESTAMP) END AS t
+  FROM filing_docs),
+f AS (SELECT *, year(t) AS year FROM rows
+      QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY t DESC NULLS LAST, src_id DESC NULLS LAST) = 1)
+SELECT 0 AS level, NULL AS year, NULL AS type, NULL AS industry, count(*) AS n_filings, count(DISTINCT stock_code) AS n_issuers FROM f
+UNION ALL SELECT 1, year, NULL, NULL, count(*), count(DISTINCT stock_code) FROM f GROUP BY year
+UNION ALL SELECT 2, year, type, NULL, count(*), count(DISTINCT stock_code) FROM f GROUP BY year, type
+UNION ALL SELECT 3, year, type, industry, count(*), count(DISTINCT stock_code) FROM f GROUP BY year, type, industry
+"""

@@ -96,3 +96,15 @@ def shortest_path_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances from the smallest vertex id, iterated until no distance improves."""
     v, e = _graph(spark, data_dir)
     return GR.shortest_paths(v, e)
+
+
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of the graph, each named by its smallest id."""
+    v, e = _graph(spark, data_dir)
+    return GR.connected_components(v, e)
+
+
+def vertex_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every vertex by the ranks of the vertices that point to it."""
+    v, e = _graph(spark, data_dir)
+    return GR.pagerank(v, e)

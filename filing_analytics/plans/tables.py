@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filing_analytics.operators import rules
 from filing_analytics.operators import tables as T
@@ -113,16 +114,34 @@ def filter_token_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.filter_bags(T.flatten_labels(_docs(spark, data_dir)))
 
 
+def _export_pending(spark: SparkSession, data_dir: str) -> tuple[StructType, str]:
+    """Write the pending tables as lines; the schema of their JSON part and the folder."""
+    fields = ["title", "rowCount", "columnCount", "data"]
+    path = f"{data_dir.rstrip('/')}/table_docs.parquet"
+    pending = files.scan_collection(spark, path, ["_id", *fields], where=F.col("state") == 0)
+    out = work_dir(spark, "pending_export")
+    files.key_json_lines(pending, "_id", fields).write.text(out)
+    return pending.select(*fields).schema, out
+
+
 def export_pending_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending tables (state 0) exported as ``key,json`` lines, read back."""
-    pending = _docs(spark, data_dir).where(F.col("state") == 0).select(
-        "_id", "title", "rowCount", "columnCount", "data")
-    out = work_dir(spark, "pending_export")
-    files.key_json_lines(pending, "_id", ["title", "rowCount", "columnCount", "data"]).write.text(out)
+    _, out = _export_pending(spark, data_dir)
     back = files.read_key_json(spark, out)
     return back.select(F.col("key").alias("table_id"), F.col("json").alias("doc_json"))
 
 
+def read_table_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported lines of the pending tables as typed, nested rows again."""
+    schema, out = _export_pending(spark, data_dir)
+    return files.read_document_dump(spark, out, schema).withColumnRenamed("key", "table_id")
+
+
+TABLE_DUMP_SQL = """
+SELECT _id AS table_id, title, rowCount, columnCount, data FROM table_docs WHERE state = 0
+"""
+
+
 def load_term_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabularies, stop lists and dictionary as named lists with occurrence counts."""
     return rules.load_term_lists(files.read_table(spark, data_dir, "term_lists"))

@@ -13,6 +13,10 @@ EXACT = [
     (tables.quarantine_bad_table_docs, tables.QUARANTINE_SQL),
     (tables.load_term_lists, tables.TERM_LISTS_SQL),
     (classification.mark_parent_filings, classification.MARK_PARENTS_SQL),
+    (tables.read_table_dump, tables.TABLE_DUMP_SQL),
+    (classification.product_records_with_state, classification.RECORDS_WITH_STATE_SQL),
+    (classification.filing_activity_report, classification.FILING_ACTIVITY_SQL),
+    (mentions.co_mentioned_companies, mentions.CO_MENTIONS_SQL),
     (mentions.count_company_mentions, mentions.COMPANY_COUNTS_SQL),
     (mentions.count_indicator_mentions, mentions.INDICATOR_COUNTS_SQL),
     (mentions.collapse_term_lists, mentions.COLLAPSE_SQL),
