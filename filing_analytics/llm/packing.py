@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -68,8 +69,11 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += 1
 
 
-# How the byte-level vocabulary splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level vocabulary splits a text before merging bytes. White space that ends a text is matched without a way
+# back, as the splitter keeps a place to return to for each character and fails beyond a million.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# White space of such a length is cut from the text before splitting. The class holds what Unicode calls white space.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def _encoder(ranks: bytes) -> Callable[[str], list[int]]:
@@ -78,8 +82,19 @@ def _encoder(ranks: bytes) -> Callable[[str], list[int]]:
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}).encode_ordinary
+    short = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, special_tokens={},
+                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            # The last space before a word belongs to the word.
+            end = gap.end() - (gap.end() < len(text))
+            ids += short(text[at:gap.start()]) + short(text[gap.start():end])
+            at = end
+        return ids + short(text[at:])
+
+    return encode
 
 
 def cut_pieces(tokens: int, capacity: int = CAPACITY, piece: int = PIECE) -> list[tuple[int, int]]:

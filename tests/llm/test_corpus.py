@@ -138,6 +138,18 @@ def test_packing_keeps_every_token(spark, odd):
     assert all(own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] for _, own in sequences)
 
 
+def test_long_gaps_are_encoded_like_any_text():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = packing._encoder(file.read())
+    for gap in (" " * 1_200_000, "\n" * 20_000, " \t\u3000" * 5_000):
+        for text in (gap, f"one{gap}", f"{gap}two", f"one {gap}two{gap}\nthree"):
+            assert encode(text) == encoder.encode(text, add_special_tokens=False).ids
+
+
 def test_differencing_gives_near_equal_windows():
     sizes = np.random.default_rng(5).integers(1, 513, 900)
     loads = np.bincount(packing.differencing(sizes, 100), sizes)
