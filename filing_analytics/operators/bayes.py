@@ -55,10 +55,13 @@ def labelled(tokens: DataFrame, labels: DataFrame) -> DataFrame:
 
 def train_bayes(docs: DataFrame, smoothing: float = 1.0) -> BayesModel:
     """Fit on ``docs`` with ``doc_id``, ``label`` and ``tokens`` (one row per document)."""
+    # The term tables are stored in the shared checkpoint folder as they are
+    # made, so neither later steps nor predictions run the training plan again.
+    checkpoint_root(docs.sparkSession)
     tf = term_frequencies(docs.select("doc_id", "tokens"))
-    idf = fit_idf(tf, docs.select("doc_id"))
-    weights = tf_idf(tf, idf).join(docs.select("doc_id", "label"), "doc_id", "inner")
-    w_ct = weights.groupBy("label", "term").agg(F.sum("weight").alias("w_ct"))
+    idf = fit_idf(tf, docs.select("doc_id")).checkpoint(eager=True)
+    weights = tf_idf(tf, idf, stored=True).join(docs.select("doc_id", "label"), "doc_id", "inner")
+    w_ct = weights.groupBy("label", "term").agg(F.sum("weight").alias("w_ct")).checkpoint(eager=True)
     w_c = w_ct.groupBy("label").agg(F.sum("w_ct").alias("w_c"))
     n_c = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     n_total = docs.select(F.count(F.lit(1))).scalar()
@@ -70,11 +73,7 @@ def train_bayes(docs: DataFrame, smoothing: float = 1.0) -> BayesModel:
                        F.log((F.col("n_docs") + a) / (n_total + n_classes * a)).alias("prior"),
                        F.log(F.coalesce("w_c", F.lit(0.0)) + vocab * a).alias("log_norm")))
     terms = w_ct.select("label", "term", F.log(F.col("w_ct") + a).alias("log_weight"))
-    # Fitting ends here: the three tables are materialised in the shared
-    # checkpoint folder, so predictions never re-run the training plan.
-    checkpoint_root(docs.sparkSession)
-    return BayesModel(idf.checkpoint(eager=True), classes.checkpoint(eager=True),
-                      terms.checkpoint(eager=True), smoothing)
+    return BayesModel(idf, classes.checkpoint(eager=True), terms, smoothing)
 
 
 def _class_list(model: BayesModel):

@@ -90,9 +90,9 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int | None = N
     """Least total weight from ``source`` to every vertex; +Infinity when unreachable.
 
     Bellman-Ford over a frontier: only vertices whose distance improved in the
-    last round send along their out-edges. The edges are hash-partitioned by
-    source once and cached, so each round shuffles only the frontier's
-    messages. Each round merges the candidate distances into the distance
+    last round send along their out-edges. Of parallel edges the cheapest is
+    kept, and edges are dealt by both ends, so those of a hub spread over all
+    tasks; the frontier goes to them. Each round merges the candidate distances into the distance
     table in one pass and checkpoints the result to the shared folder, which
     keeps the plan one round deep and lets a lost executor cost one round.
     Stops when no distance improves; raises if ``max_iterations`` rounds did
@@ -105,12 +105,12 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int | None = N
     if source is None:
         source = vertices.select(F.min("id")).first()[0]
     inf = F.lit(float("inf"))
-    e = edges.select("src", "dst", "weight").repartition("src").persist()
+    e = edges.groupBy(F.col("src").alias("id"), "dst").agg(F.min("weight").alias("weight")).persist()
     try:
         dist = spark.createDataFrame([(int(source), 0.0)], "id bigint, distance double")
         frontier = dist
         for _ in range(max_iterations):
-            cand = (frontier.join(e, frontier["id"] == e["src"])
+            cand = (keyed_join(e, frontier, "id", stored=True)
                     .groupBy(F.col("dst").alias("id"))
                     .agg(F.min(F.col("distance") + F.col("weight")).alias("cand")))
             merged = (dist.join(cand, "id", "full")

@@ -119,17 +119,16 @@ def score_overlap(bags: DataFrame, term_lists: DataFrame,
     ``bags`` has ``table_id``, ``tokens`` and ``n``. An empty bag gets k = d = 0
     and a null ratio.
     """
-    vocab = bounded_broadcast(term_counts(term_lists, vocabularies, trim))
-    rows = (bags.select("table_id", "n", "tokens",
-                        F.explode(F.array(*[F.lit(v) for v in vocabularies])).alias("name"))
-            .select("table_id", "n", "name", F.posexplode_outer("tokens").alias("pos", "token")))
-    rows = rows.withColumn("key", F.trim("token") if trim else F.col("token"))
-    joined = rows.join(vocab.withColumnRenamed("term", "key"), ["name", "key"], "left")
-    hit = F.col("occurrences").isNotNull()
-    agg = joined.groupBy("table_id", "name", "n").agg(
-        F.sum(F.coalesce("occurrences", F.lit(0))).cast("bigint").alias("k"),
-        F.collect_list(F.when(hit, F.struct("pos", "token"))).alias("_m"))
-    matched = _ordered_distinct(F.col("_m"))
+    counts = term_counts(term_lists, vocabularies, trim).groupBy(F.col("term").alias("key")).agg(
+        *[F.sum(F.when(F.col("name") == v, F.col("occurrences"))).alias(f"occ_{i}") for i, v in enumerate(vocabularies)])
+    joined = _exploded(bags, trim).join(bounded_broadcast(counts), "key", "left")
+    scores = []
+    for i, v in enumerate(vocabularies):
+        occ = F.col(f"occ_{i}")
+        scores.append(F.struct(F.lit(v).alias("name"), F.sum(F.coalesce(occ, F.lit(0))).cast("bigint").alias("k"),
+                               F.collect_list(F.when(occ.isNotNull(), F.struct("pos", "token"))).alias("found")))
+    agg = joined.groupBy("table_id", "n").agg(F.array(*scores).alias("scores")).select("table_id", "n", F.inline("scores"))
+    matched = _ordered_distinct(F.col("found"))
     return agg.select("table_id", "name", F.col("n").cast("int").alias("n"), "k",
                       F.size(matched).cast("int").alias("d"),
                       F.try_divide(F.col("k").cast("double"), F.col("n").cast("double")).alias("ratio"),

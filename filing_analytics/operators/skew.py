@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root
+from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root, fits_broadcast
 
 
 def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
@@ -33,7 +33,7 @@ def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
     checkpoint_root(large.sparkSession)
     if not stored:
         keyed = keyed.checkpoint(eager=True)
-    if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if fits_broadcast(keyed, max_broadcast_rows):
         return large.join(F.broadcast(keyed), key, how)
     hot = (large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") >= hot_rows))

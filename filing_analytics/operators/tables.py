@@ -47,8 +47,18 @@ def one_per_table(df: DataFrame, key: str = "table_id") -> DataFrame:
 
 
 def table_cells(tables: DataFrame) -> DataFrame:
-    """One row per cell of every table, in stored order (``cell_no`` from 0)."""
-    docs = one_per_table(tables.select(table_id().alias("table_id"), "data"))
+    """One row per cell of every table, in stored order (``cell_no`` from 0).
+
+    Only documents whose id repeats are shuffled; the ids alone tell which.
+    """
+    docs = tables.select(table_id().alias("table_id"), "data")
+    repeated = docs.groupBy("table_id").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    marked = keyed_join(docs, repeated, "table_id", "left")
+    copies = one_per_table(marked.where(F.col("_copies").isNotNull()))
+    return _cells(marked.where(F.col("_copies").isNull()).unionByName(copies))
+
+
+def _cells(docs: DataFrame) -> DataFrame:
     return (docs.select("table_id", F.posexplode("data").alias("cell_no", "cell"))
             .select("table_id", F.col("cell_no").cast("int").alias("cell_no"),
                     "cell.row", "cell.column", "cell.text", "cell.x", "cell.y",
@@ -166,7 +176,7 @@ def table_figures(tables: DataFrame, labelled: DataFrame) -> DataFrame:
     labels = labelled.groupBy("table_id").agg(F.collect_set("label").alias("labels"))
     wanted = keyed_join(tables.select("_id", "data", table_id().alias("table_id")), labels, "table_id")
     # The cells of a table are in one task already, so neither window moves them.
-    cells = table_cells(wanted).where(F.col("row").isNotNull() & F.col("column").isNotNull())
+    cells = _cells(one_per_table(wanted)).where(F.col("row").isNotNull() & F.col("column").isNotNull())
 
     def heading(along: str, across: str) -> Column:
         here = F.when(F.col(across) == 0, F.col("cell_no"))

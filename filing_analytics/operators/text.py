@@ -63,14 +63,14 @@ def fit_idf(tf: DataFrame, docs: DataFrame) -> DataFrame:
             .withColumn("idf", F.log((n_docs + F.lit(1)) / (F.col("df") + F.lit(1)))))
 
 
-def tf_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
+def tf_idf(tf: DataFrame, idf: DataFrame, stored: bool = False) -> DataFrame:
     """``weight = tf * idf``; terms without an IDF (unseen in training) are dropped.
 
     Very frequent terms are hot keys of the count side; the join splits them
     off (see ``skew.keyed_join``) unless the IDF table is small enough to
-    broadcast whole.
+    broadcast whole. ``stored`` says that the IDF table is computed already.
     """
-    return (keyed_join(tf, idf, "term", "inner")
+    return (keyed_join(tf, idf, "term", "inner", stored=stored)
             .select("doc_id", "term", "tf", "df", (F.col("tf") * F.col("idf")).alias("weight")))
 
 
@@ -81,11 +81,15 @@ def tfidf_weights(tokens: DataFrame) -> DataFrame:
 
 
 def last_document_weights(weights: DataFrame) -> DataFrame:
-    """Per term, the weight in the last document containing it (largest doc_id), ranked."""
-    last = weights.groupBy("term").agg(
+    """Per term, the weight in the last document containing it (largest doc_id)."""
+    return weights.groupBy("term").agg(
         F.max("doc_id").alias("doc_id"),
         F.max_by("weight", "doc_id").alias("weight"))
-    return global_rank(last, [F.col("weight").desc(), F.col("term").asc()], "rank")
+
+
+def top_terms(weights: DataFrame) -> DataFrame:
+    """Terms ranked by their weight in the last document containing them."""
+    return global_rank(last_document_weights(weights), [F.col("weight").desc(), F.col("term").asc()], "rank")
 
 
 def document_keywords(weights: DataFrame, k: int = 20) -> DataFrame:

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Largest size of a table that is sent to every task.
+BROADCAST_BYTE_LIMIT = 256 << 20
+
 # Largest number of rows a caller-supplied list (vocabulary, label table,
 # model centres) may have before it is joined by shuffle instead of being
 # broadcast to every task.
@@ -107,11 +110,17 @@ def jdbc_url(spark: SparkSession, out_dir: str) -> str:
     return f"jdbc:derby:{local}/db;create=true"
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (as JSON text)."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(size, F.lit(0)).alias("bytes")).first()
+    return found["n"] <= max_rows and found["bytes"] <= max_bytes
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+    """Mark ``df`` for broadcast only when it is proven small.
 
     Beyond the limit the frame is returned unhinted, so the join falls back to
     a shuffle (sort-merge) join and adaptive execution decides at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

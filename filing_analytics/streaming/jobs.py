@@ -54,7 +54,10 @@ def read_index_stream(spark: SparkSession, index_path: str) -> DataFrame:
 def start_mention_stream(spark: SparkSession, source: str, counts_path: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          wait: bool = True) -> StreamingQuery:
-    """Keep company mention counts of lines arriving under ``source`` in a checkpointed state."""
+    """Keep company mention counts of lines arriving under ``source`` in a checkpointed state.
+
+    Each batch writes the new counts of the names that occurred in it.
+    """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -62,20 +65,19 @@ def start_mention_stream(spark: SparkSession, source: str, counts_path: str, che
     lines = reader.parquet(source)
     counts = MN.count_items(MN.mention_items(lines, "company", MN.COMPANY_SEPARATOR))
 
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
+    def changed(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(changed)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return _run(writer.start(), wait)
 
 
 def read_mention_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Counts of the newest complete snapshot, ranked."""
+    """The newest count of every name, ranked."""
     raw = spark.read.parquet(counts_path)
-    newest = raw.select(F.max("batch_id")).scalar()
-    return MN.rank_counts(raw.where(F.col("batch_id") == newest).select("name", "count"))
+    return MN.rank_counts(raw.groupBy("name").agg(F.max_by("count", "batch_id").alias("count")))
 
 
 def compact_index_stream(spark: SparkSession, index_path: str, snapshot_path: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_tfidf_against_python(spark):
 def test_last_document_weight_and_rank(spark):
     w = spark.createDataFrame([(1, "x", 1, 1, 5.0), (2, "x", 1, 1, 1.0), (1, "y", 1, 1, 3.0), (3, "z", 1, 1, 3.0)],
                               "doc_id bigint, term string, tf bigint, df bigint, weight double")
-    got = [(r.term, r.doc_id, r.weight, r.rank) for r in TX.last_document_weights(w).orderBy("rank").collect()]
+    got = [(r.term, r.doc_id, r.weight, r.rank) for r in TX.top_terms(w).orderBy("rank").collect()]
     assert got == [("y", 1, 3.0, 1), ("z", 3, 3.0, 2), ("x", 2, 1.0, 3)]
 
 
