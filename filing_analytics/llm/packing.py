@@ -135,7 +135,7 @@ def pack_sequences(docs: DataFrame, vocabulary: str) -> DataFrame:
     Returns one row per piece: ``doc_id``, ``start`` (tokens of the document
     before it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence. A document is its text's ids and the end id;
-    null text counts as empty. A document's full sequences stay whole; the
+    null text counts as empty, and the names of special tokens are ordinary text. A document's full sequences stay whole; the
     rest is cut into pieces of at most 512 tokens, which are dealt in random
     order to groups of about 256 sequences and packed there by differencing.
     Repeated rows are packed as often as they occur; other columns are ignored.
