@@ -203,6 +203,14 @@ def test_repeated_passages(spark):
     assert (abs(got["from_word"] - 120) <= 3).all() and (abs(got["to_word"] - 200) <= 3).all()
 
 
+def test_passages_of_repeated_lines(spark):
+    lines = (prose(70, 9) + "\n") * 12
+    texts = [f"{prose(71, 40)}\n{lines}{prose(72, 40)}", prose(73, 90), lines, f"{lines[:len(lines) // 4]}{prose(74, 60)}"]
+    got = passages.repeated_passages(documents(spark, texts)).toPandas().groupby("doc_id").agg({"from_word": "min", "to_word": "max"})
+    assert set(got.index) == {0, 2}
+    assert (got["to_word"] - got["from_word"] >= 100).all()
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(9)
     # Made-up insults stand for toxic text.
