@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -76,7 +77,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\
 LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-def _encoder(ranks: bytes) -> Callable[[str], list[int]]:
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Ids of the tokens that the description beside a rank file (same name, ``.json``) adds to it; none without one."""
+    path = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file).get("added_tokens", ())}
+
+
+def _encoder(ranks: bytes, added: Mapping[str, int] | None = None) -> Callable[[str], list[int]]:
     import base64
 
     import tiktoken
@@ -94,7 +104,15 @@ def _encoder(ranks: bytes) -> Callable[[str], list[int]]:
             at = end
         return ids + short(text[at:])
 
-    return encode
+    if not added:
+        return encode
+    names = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
+
+    def encode_all(text: str) -> list[int]:
+        # Every second part is the name of an added token.
+        return [n for i, part in enumerate(names.split(text)) for n in ([added[part]] if i % 2 else encode(part))]
+
+    return encode_all
 
 
 def cut_pieces(tokens: int, capacity: int = CAPACITY, piece: int = PIECE) -> list[tuple[int, int]]:
@@ -103,9 +121,9 @@ def cut_pieces(tokens: int, capacity: int = CAPACITY, piece: int = PIECE) -> lis
     return [*((a, a + capacity) for a in range(0, whole, capacity)), *((a, min(a + piece, tokens)) for a in range(whole, tokens, piece))]
 
 
-def _tokenize(ranks: bytes) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(ranks: bytes, added: Mapping[str, int]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks)
+        encode = _encoder(ranks, added)
         for batch in batches:
             row, start, length, crc, total = [], [], [], [], []
             for i, text in enumerate(batch["text"]):
@@ -131,11 +149,11 @@ def _fill(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
 def pack_sequences(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Place of every token of ``docs`` (``doc_id``, ``text``) in sequences of at most 2048 tokens.
 
-    ``vocabulary`` is the path of the rank file of a byte-level vocabulary.
+    ``vocabulary`` is the path of the rank file of a byte-level vocabulary; the JSON file of that name lists added tokens.
     Returns one row per piece: ``doc_id``, ``start`` (tokens of the document
     before it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence. A document is its text's ids and the end id;
-    null text counts as empty, and the names of special tokens are ordinary text. A document's full sequences stay whole; the
+    null text counts as empty, and the name of an added token is that token. A document's full sequences stay whole; the
     rest is cut into pieces of at most 512 tokens, which are dealt in random
     order to groups of about 256 sequences and packed there by differencing.
     Repeated rows are packed as often as they occur; other columns are ignored.
@@ -143,7 +161,7 @@ def pack_sequences(docs: DataFrame, vocabulary: str) -> DataFrame:
     with open(vocabulary, "rb") as file:
         ranks = file.read()
     pieces = docs.select("doc_id", "text").mapInArrow(
-        _tokenize(ranks), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+        _tokenize(ranks, added_tokens(vocabulary)), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
     shuffled = pieces.withColumns({"rest": F.col("length") < CAPACITY, "key": F.xxhash64("doc_id", "start")})
     # A piece counts for at least 128 tokens, which bounds the pieces of a group.
     dealt = saved(running_sums(shuffled, ["rest", "key"], {

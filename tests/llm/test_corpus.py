@@ -138,6 +138,18 @@ def test_packing_keeps_every_token(spark, odd):
     assert all(own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] for _, own in sequences)
 
 
+def test_added_tokens_in_texts(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Made-up texts that hold the name of a token.
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\nb", "<|endoftext |>"]
+    got = packing.pack_sequences(documents(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    ids = [np.array([*encoder.encode(t, add_special_tokens=False).ids, 1], "<u4") for t in texts]
+    assert {r["doc_id"]: (r["doc_tokens"], r["ids_crc32"]) for r in got} == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
 def test_long_gaps_are_encoded_like_any_text():
     from tokenizers import Tokenizer
 
