@@ -4,24 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filing_analytics.llm.common import table
 
+# Wording by which programs and libraries are put under a GNU licence.
+_GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation, either version {} of the License")
+_GNU_LICENSES = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+                 ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+_CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
 # Licence statements looked for by default: identifier and wording.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((name, _GNU.format(what, kind, version)) for name, kind, version in _GNU_LICENSES for what in ("program", "library")),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in _GNU_LICENSES),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short, _ in _CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {long} 4.0 International License.") for short, long in _CREATIVE_COMMONS),
 )
 SHINGLE = 5
 # One MinHash per band. A window with four fifths of a statement and shifted by an eighth of it shares over 0.4 of
@@ -67,7 +75,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     Windows are as long as the statements and overlap by seven eighths. A
     window can share a band with a statement only if it holds one of its runs,
     so only such windows are hashed. Windows that share a band are verified on
-    the words themselves.
+    the words themselves. Where statements of several licences match the same
+    place, that with the highest containment counts.
     """
     spark = docs.sparkSession
     wordings = (spark.createDataFrame(list(templates), "license string, wording string").withColumn("words", _words("wording"))
@@ -97,7 +106,13 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     # As many rows as the given statements have bands.
     hits = banded.join(F.broadcast(stated), (banded["key"] == stated["key"]) & (banded["window.length"] == stated["length"]))
     share = F.size(F.array_intersect("runs", _runs(F.col("window.words")))) / F.size("runs")
-    return (hits.select("doc_id", "row", "license", F.col("window.at").alias("at"), share.alias("share")).where(F.col("share") >= CONTAINED)
+    matched = hits.select("doc_id", "row", "license", "window.at", "window.length", share.alias("share")).where(F.col("share") >= CONTAINED).distinct()
+    reach = max((row["length"] for row in known), default=0) // 2
+    nearby = Window.partitionBy("row").orderBy("at").rangeBetween(-reach, reach)
+    # Two matches are at the same place if they begin within half of the shorter statement.
+    better = F.exists("rivals", lambda r: (r["license"] != F.col("license")) & (r["share"] > F.col("share"))
+                      & (2 * F.abs(r["at"] - F.col("at")) <= F.least(r["length"], F.col("length"))))
+    return (matched.withColumn("rivals", F.collect_set(F.struct("license", "at", "length", "share")).over(nearby)).where(~better)
             .groupBy("row", "doc_id", "license").agg(F.max("share").alias("containment"), F.min("at").alias("at_word")).drop("row"))
 
 

@@ -206,6 +206,17 @@ def test_license_statements(spark):
     assert got == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_licenses_with_similar_headers(spark):
+    header = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+              "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    kinds = {"GPL-2.0": ("program", ";", "", ";", "2"), "GPL-3.0": ("program", ":", "", ",", "3"), "LGPL-2.1": ("library", ";", "Lesser ", ";", "2.1"),
+             "LGPL-3.0": ("program", ":", "Lesser ", ",", "3"), "AGPL-3.0": ("program", ":", "Affero ", ",", "3")}
+    texts = [f"{prose(i, 41 + i)} {header.format(*kind)} {prose(60 + i, 30)}" for i, kind in enumerate(kinds.values())]
+    both = f"{texts[0]} {prose(90, 20)} {texts[1]}"
+    got = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(documents(spark, [*texts, both])).collect()}
+    assert got == {*enumerate(kinds), (5, "GPL-2.0"), (5, "GPL-3.0")}
+
+
 def test_repeated_passages(spark):
     shared = prose(20, 80).split()
     fuzzy = [w if i % 25 else "typo" for i, w in enumerate(shared)]
