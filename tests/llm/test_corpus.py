@@ -234,6 +234,20 @@ def test_passages_of_repeated_lines(spark):
     assert (got["to_word"] - got["from_word"] >= 100).all()
 
 
+def test_passages_with_changed_words(spark):
+    rng, texts = np.random.default_rng(5), []
+    for i in range(120):
+        words_ = prose(2000 + i, 80).split()
+        changed = list(words_)
+        # Every eighth word, or 5, 10 or 15 in a hundred at random.
+        for at in range(3, 80, 8) if i % 4 == 0 else rng.permutation(80)[:4 * (i % 4)]:
+            changed[at] = f"other{at}"
+        texts += [f"{prose(3000 + 2 * i + n, 40)} {' '.join(p)} {prose(4000 + 2 * i + n, 40)}" for n, p in enumerate((words_, changed))]
+    got = passages.repeated_passages(documents(spark, texts)).toPandas()
+    assert len(set(got["doc_id"])) >= 0.97 * len(texts)
+    assert (got["doc_id"] // 2 == got["other_id"] // 2).all()
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(9)
     # Made-up insults stand for toxic text.
