@@ -234,6 +234,18 @@ def test_passages_of_repeated_lines(spark):
     assert (got["to_word"] - got["from_word"] >= 100).all()
 
 
+def test_passages_made_of_stock_lines(spark):
+    # Other documents hold two lines of a passage in a row, which is too short to count.
+    lines = [prose(80 + i, 20) for i in range(3 * 12)]
+    passages_ = [" ".join(lines[i:i + 3]) for i in range(0, len(lines), 3)]
+    texts = [f"{prose(200 + i, 30)} {p} {prose(300 + i, 30)}" for i, p in enumerate(passages_ * 2)]
+    pairs = [" ".join(lines[i:i + 2]) for i in range(len(lines)) if i % 3 < 2]
+    texts += [f"{prose(400 + i, 30)} {pair} {prose(900 + i, 30)}" for i, pair in enumerate(pairs * 8)]
+    got = passages.repeated_passages(documents(spark, texts)).toPandas()
+    assert set(got["doc_id"]) == set(range(24))
+    assert (got["to_word"] - got["from_word"] >= 58).all()
+
+
 def test_passages_with_changed_words(spark):
     rng, texts = np.random.default_rng(5), []
     for i in range(120):
