@@ -6,8 +6,9 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, VariantType
 
 # Settings every job relies on: adaptive execution (runtime broadcast of
 # small join sides, skew-join splitting of hot keys, partition coalescing)
@@ -110,11 +111,37 @@ def jdbc_url(spark: SparkSession, out_dir: str) -> str:
     return f"jdbc:derby:{local}/db;create=true"
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """Size of a row of ``df`` in memory, about: the length of its texts and 8 bytes for each number."""
+    def size(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, (StringType, BinaryType)):
+            return F.octet_length(value)
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, (StringType, NumericType)):
+            # Elements of text are counted with what separates them.
+            return F.octet_length(F.array_join(value, "12345678")) if isinstance(kind.elementType, StringType) else 8 * F.size(value)
+        return F.octet_length(F.to_json(F.struct(value))) if isinstance(kind, (ArrayType, MapType, StructType, VariantType)) else F.lit(8)
+
+    # Names may hold dots.
+    sizes = [F.coalesce(size(F.col(f"`{f.name}`"), f.dataType), F.lit(0)).cast("long") for f in df.schema]
+    return sum(sizes, F.lit(8).cast("long"))
+
+
+def _size(df: DataFrame) -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")]
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (as JSON text)."""
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    found = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(size, F.lit(0)).alias("bytes")).first()
-    return found["n"] <= max_rows and found["bytes"] <= max_bytes
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes."""
+    found = df.agg(*_size(df)).first()
+    return found["rows"] <= max_rows and found["bytes"] <= max_bytes
+
+
+def stored_with_size(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
+    """``df`` computed once into the checkpoint folder, and whether it may be broadcast; the rows are measured as they are stored."""
+    checkpoint_root(df.sparkSession)
+    seen = Observation()
+    stored = df.observe(seen, *_size(df)).checkpoint(eager=True)
+    return stored, seen.get["rows"] <= max_rows and seen.get["bytes"] <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

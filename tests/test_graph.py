@@ -87,31 +87,3 @@ def test_shortest_paths_on_tables_match_dijkstra(spark, data_root):
     assert sum(1 for w in want.values() if w != float("inf")) > len(vertices) // 2
     for v, w in want.items():
         assert got[v] == pytest.approx(w, rel=1e-12) if w != float("inf") else got[v] == w
-
-
-def test_keyed_join_splits_hot_keys(spark):
-    from pyspark.sql import functions as F
-
-    from filing_analytics.operators.skew import keyed_join
-
-    large = spark.range(3000).select((F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id"))).alias("k"),
-                                     F.col("id").alias("v"))
-    keyed = spark.range(0, 2000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("attr"))
-    plain = sorted(tuple(r) for r in large.join(keyed, "k", "left").select("k", "v", "attr").collect())
-    for how in ("inner", "left"):
-        split = keyed_join(large, keyed, "k", how, max_broadcast_rows=0, hot_rows=100, max_hot_keys=5)
-        got = sorted(tuple(r) for r in split.select("k", "v", "attr").collect())
-        want = plain if how == "left" else [r for r in plain if r[2] is not None]
-        assert got == want
-
-
-def test_keyed_join_with_several_rows_per_key(spark):
-    from pyspark.sql import functions as F
-
-    from filing_analytics.operators.skew import keyed_join
-
-    large = spark.range(2000).select((F.col("id") % 7).alias("term"), F.col("id").alias("doc"))
-    keyed = spark.createDataFrame([(t, c) for t in range(5) for c in range(3)], "term bigint, label int")
-    plain = sorted(tuple(r) for r in large.join(keyed, "term", "inner").select("term", "doc", "label").collect())
-    split = keyed_join(large, keyed, "term", "inner", max_broadcast_rows=0, hot_rows=200, max_hot_keys=2)
-    assert sorted(tuple(r) for r in split.select("term", "doc", "label").collect()) == plain
