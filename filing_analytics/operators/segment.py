@@ -4,25 +4,25 @@ From the start of a text, the longest dictionary word beginning at the
 current position is taken (one character when none matches) and the scan
 continues after it. A dictionary of at most ``BROADCAST_BYTES`` is sent to the
 tasks, which walk the texts in Arrow batches and try only the word lengths
-that exist for the next two characters. A larger one is not assumed to fit
-in a task: every substring that could be a
-dictionary word (lengths 2 to the longest word) is generated per position and
-joined with the dictionary, which is broadcast only after a row-count check;
-beyond that, frequent words are split off and served by broadcast and the
-rest is joined by shuffle. The per-document walk
-over the resulting "longest match at each position" array is sequential, so
-it runs in a vectorised pandas UDF over Arrow batches.
+that exist for the next two characters. A larger one stays where it is. Tasks
+get a Bloom filter of it, of bounded size, and send out only the pieces of a text that the
+filter takes for words, each once. A join with the dictionary sorts out the few
+that aren't, and the texts are walked with the words left to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from filing_analytics.operators.skew import keyed_join
+from filing_analytics.session import checkpoint_root
 
 # Words made only of Unicode punctuation or symbol characters are dropped.
 PUNCTUATION_ONLY = r"^[\p{P}\p{S}]+$"
@@ -30,6 +30,13 @@ PUNCTUATION_ONLY = r"^[\p{P}\p{S}]+$"
 # Largest dictionary, in bytes of its words, that every task holds in memory.
 BROADCAST_BYTES = 32_000_000
 
+# The Bloom filter: bits for each word, positions set for each word, and the most bits it has (128 MB). A filter
+# too small for its dictionary lets more pieces through, which costs time but no words.
+BITS_A_WORD, HASHES, MOST_BITS = 12, 4, 1 << 30
+# Bits in one of Spark's bitmaps.
+BITMAP_BITS = 32_768
+_BASE = 0x5851F42D4C957F2D
+
 
 def longest_matches(text: str, words: set[str], lengths: dict[str, list[int]]) -> list[str]:
     """Words of ``text``; ``lengths`` holds the word lengths, longest first, for each pair of first characters."""
@@ -58,58 +65,114 @@ def _walk_with(words: DataFrame, text: Column) -> Column:
     return walk(text)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
+
+
+def _spread(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
+def piece_hashes(text: str, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, a hash of the piece of ``text`` that begins at each character; equal pieces have equal hashes."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum(_spread(points + np.uint64(1)) * _powers(_BASE, len(points)), out=sums[1:])
+    inverse = _powers(pow(_BASE, -1, 1 << 64), len(points))
+    for n in lengths:
+        if n <= len(points):
+            yield n, _spread((sums[n:] - sums[:-n]) * inverse[:len(points) - n + 1] + np.uint64(n))
+
+
+def filter_places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The ``HASHES`` bits of a filter that stand for each hash, counted from 0."""
+    steps = np.arange(HASHES, dtype=np.uint64)[:, None]
+    return ((hashes + steps * (_spread(hashes) | np.uint64(1))) % np.uint64(bits)).astype(np.int64)
+
+
+def word_filter(words: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """Bytes of a Bloom filter of ``word``, and the lengths of the words, shortest first.
+
+    The bits are set on the cluster; only the finished filter, whose size is
+    bounded, comes to the caller.
+    """
+    lengths = sorted(r["n"] for r in words.select(F.length("word").alias("n")).distinct().toLocalIterator())
+    bits = BITMAP_BITS
+    while bits < min(MOST_BITS, words.count() * BITS_A_WORD):
+        bits *= 2
+
+    def places(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [h[0] for word in batch["word"] for _, h in piece_hashes(word, [len(word)])]
+            # Spark counts the places of its bitmaps from 1.
+            yield pd.DataFrame({"place": filter_places(np.array(hashes, np.uint64), bits).ravel() + 1})
+
+    maps = words.mapInPandas(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("number")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    found = np.zeros(bits // 8, np.uint8)
+    for row in maps.toLocalIterator():
+        at = (row["number"] - 1) * BITMAP_BITS // 8
+        found[at:at + BITMAP_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return found, lengths
+
+
+def _likely(words: DataFrame) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Every piece of a text that the filter of ``words`` lets pass, once for each text."""
+    bits, lengths = word_filter(words)
+    known = words.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            docs, pieces = [], []
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                found = set()
+                for n, hashes in piece_hashes(text, lengths):
+                    places = filter_places(hashes, 8 * len(known.value))
+                    hit = (known.value[places >> 3] >> (places & 7) & 1).all(axis=0)
+                    found.update(text[i:i + n] for i in np.flatnonzero(hit).tolist())
+                docs += [doc] * len(found)
+                pieces += found
+            yield pd.DataFrame({"doc_id": docs, "word": pieces}, dtype=object)
+
+    return run
+
+
 @pandas_udf(ArrayType(StringType()))
-def _walk(positions: pd.Series, lengths: pd.Series, words: pd.Series) -> pd.Series:
+def _walk(texts: pd.Series, known: pd.Series) -> pd.Series:
+    """Words of each text by its own list of dictionary words."""
     out = []
-    for pos, lens, ws in zip(positions, lengths, words):
-        best: dict[int, tuple[int, str]] = {}
-        for p, n, w in zip(pos, lens, ws):
-            if n > best.get(p, (0, ""))[0]:
-                best[p] = (n, w)
-        walked, i = [], 0
-        while i in best:
-            n, w = best[i]
-            walked.append(w)
-            i += n
-        out.append(walked)
+    for text, words in zip(texts, known):
+        lengths: dict[str, set[int]] = {}
+        for word in words:
+            lengths.setdefault(word[:2], set()).add(len(word))
+        out.append(longest_matches(text, set(words), {k: sorted(v, reverse=True) for k, v in lengths.items()}))
     return pd.Series(out)
 
 
 def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned",
             broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Forward-longest-match words of ``text_col`` for every ``doc_id``.
-
-    ``dictionary`` has one column ``word``. Beyond ``broadcast_bytes`` texts become one row per
-    character; a window over each document gives every position the
-    characters that follow it, so the candidate pieces of lengths 2 to the
-    longest word are built without copying the text into every row. Pieces
-    that are dictionary words survive a semi-join, single characters are the
-    fallback, and one grouping per document hands them to the walk.
+    """Forward-longest-match words of ``text_col`` for every row of ``texts``, with its ``doc_id``.
+
+    ``dictionary`` has one column ``word``. Null text has no words. One larger
+    than ``broadcast_bytes`` is matched through a Bloom filter and a join,
+    with the same result.
     """
     words = dictionary.select("word").where(F.length("word") >= 2).distinct()
+    docs = texts.select("doc_id", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     if (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) <= broadcast_bytes:
-        walked = texts.select("doc_id", _walk_with(words, F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
-        return walked.select("doc_id", F.filter("words", lambda w: ~w.rlike(PUNCTUATION_ONLY)).alias("words"))
-    longest = int(dictionary.select(F.max(F.length("word"))).first()[0] or 1)
-    chars = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit("(?s)(.)"), 1)
-    docs = texts.select("doc_id", chars.alias("chars"))
-    pos = docs.select("doc_id", F.posexplode("chars").alias("i", "c"))
-    after = Window.partitionBy("doc_id").orderBy("i")
-    ahead = pos.select("doc_id", "i", "c", *[F.lead("c", k).over(after).alias(f"c{k}") for k in range(1, longest)])
-    pieces = [F.struct(F.lit(n).alias("l"), F.concat("c", *[F.col(f"c{k}") for k in range(1, n)]).alias("word"))
-              for n in range(2, longest + 1)]
-    cands = (ahead.select("doc_id", "i", F.explode(F.array(*pieces)).alias("p"))
-             .select("doc_id", "i", "p.l", "p.word").where(F.col("word").isNotNull()))
-    # Common words are hot keys of the candidate side; keyed_join serves them
-    # by broadcast (the dictionary holds each word once, so an inner join
-    # keeps exactly the candidates that are words).
-    hits = keyed_join(cands, words, "word", "inner") if pieces else cands.limit(0)
-    steps = (pos.select("doc_id", "i", F.lit(1).alias("l"), F.col("c").alias("word")).unionByName(hits)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("i", "l", "word")).alias("s")))
-    walked = steps.select("doc_id", _walk(F.col("s.i"), F.col("s.l"), F.col("s.word")).alias("words"))
-    out = docs.select("doc_id").join(walked, "doc_id", "left").select(
-        "doc_id", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
-    return out.select("doc_id", F.filter("words", lambda w: ~w.rlike(PUNCTUATION_ONLY)).alias("words"))
+        walked = docs.select("doc_id", _walk_with(words, F.col("text")).alias("words"))
+    else:
+        checkpoint_root(words.sparkSession)
+        words = words.checkpoint(eager=True)
+        likely = docs.mapInPandas(_likely(words), docs.select("doc_id", F.col("text").alias("word")).schema)
+        known = keyed_join(likely, words, "word", stored=True).groupBy("doc_id").agg(F.collect_set("word").alias("known"))
+        known = known.withColumnRenamed("doc_id", "owner")
+        walked = docs.join(known, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select(
+            "doc_id", _walk("text", F.coalesce("known", F.array().cast("array<string>"))).alias("words"))
+    return walked.select("doc_id", F.filter("words", lambda w: ~w.rlike(PUNCTUATION_ONLY)).alias("words"))
 
 
 def segmentation_dictionary(notices: DataFrame, term_lists: DataFrame,
