@@ -9,11 +9,11 @@ one row per id, so a hot endpoint is split by adaptive skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from filing_analytics.operators.skew import keyed_join
-from filing_analytics.session import checkpoint_root
+from filing_analytics.operators.skew import keyed_join, store_with_hot_keys
+from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root, work_dir
 
 
 def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -85,48 +85,67 @@ def neighbor_attributes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("n", empty).alias("neighbors")))
 
 
+def _least(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("id").agg(F.min("distance").alias("distance"))
+
+
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int | None = None,
-                   max_iterations: int = 10_000) -> DataFrame:
+                   max_iterations: int = 10_000, band: float | None = None) -> DataFrame:
     """Least total weight from ``source`` to every vertex; +Infinity when unreachable.
 
-    Bellman-Ford over a frontier: only vertices whose distance improved in the
-    last round send along their out-edges. Of parallel edges the cheapest is
-    kept, and edges are dealt by both ends, so those of a hub spread over all
-    tasks; the frontier goes to them. Each round merges the candidate distances into the distance
-    table in one pass and checkpoints the result to the shared folder, which
-    keeps the plan one round deep and lets a lost executor cost one round.
-    Stops when no distance improves; raises if ``max_iterations`` rounds did
-    not converge or a weight is negative.
+    Distances are settled in bands (delta-stepping with a near and a far
+    pile). A band begins at the least distance still open and is ``band``
+    wide, by default ten times the mean weight. Its rounds touch only
+    the vertices within the band, sending from those whose distance improved last. A round may bring back a vertex that an earlier
+    band settled, with a longer way; such vertices are taken out when the band is done. What is left is settled for good and sends to the
+    vertices beyond, which wait on the far pile.
+
+    Of parallel edges the cheapest is kept. The edges are stored once with
+    their hot ends, so those of a hub spread over several tasks. Raises if
+    ``max_iterations`` rounds don't settle all distances, or if a weight is negative.
     """
     spark = vertices.sparkSession
-    checkpoint_root(spark)
-    if edges.where(F.col("weight") < 0).limit(1).count() > 0:
-        raise ValueError("negative edge weight")
     if source is None:
         source = vertices.select(F.min("id")).first()[0]
-    inf = F.lit(float("inf"))
-    e = edges.groupBy(F.col("src").alias("id"), "dst").agg(F.min("weight").alias("weight")).persist()
-    try:
-        dist = spark.createDataFrame([(int(source), 0.0)], "id bigint, distance double")
-        frontier = dist
-        for _ in range(max_iterations):
-            cand = (keyed_join(e, frontier, "id", stored=True)
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(F.min(F.col("distance") + F.col("weight")).alias("cand")))
-            merged = (dist.join(cand, "id", "full")
-                      .select("id", F.col("distance").alias("old"), "cand")
-                      .checkpoint(eager=True))
-            better = F.col("cand").isNotNull() & (F.col("old").isNull() | (F.col("cand") < F.col("old")))
-            frontier = merged.where(better).select("id", F.col("cand").alias("distance"))
-            dist = merged.select("id", F.least(F.coalesce("old", inf), F.coalesce("cand", inf)).alias("distance"))
-            if frontier.limit(1).count() == 0:
-                break
-        else:
-            raise RuntimeError(f"shortest paths did not converge in {max_iterations} iterations")
-        return (vertices.select("id").join(dist, "id", "left")
-                .select("id", F.coalesce("distance", inf).alias("distance")))
-    finally:
-        e.unpersist()
+    e, hot = store_with_hot_keys(edges.groupBy(F.col("src").alias("id"), "dst").agg(F.min("weight").alias("weight")), "id")
+    weights = e.agg(F.min("weight").alias("least"), F.avg("weight").alias("mean")).first()
+    if (weights["least"] or 0) < 0:
+        raise ValueError("negative edge weight")
+    width, folder = band or 10 * (weights["mean"] or 0) or 1.0, work_dir(spark, "distances")
+
+    def sent(senders: DataFrame, number: int) -> DataFrame:
+        """What each vertex is offered by ``number`` others."""
+        joined = e.join(F.broadcast(senders), "id") if number <= BROADCAST_ROW_LIMIT else keyed_join(e, senders, "id", stored=True, hot=hot)
+        return joined.select(F.col("dst").alias("id"), (F.col("distance") + F.col("weight")).alias("distance"))
+
+    def stored(rows: DataFrame, *facts: Column) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        return rows.observe(seen, *facts).checkpoint(eager=True), seen.get
+
+    schema = "id bigint, distance double"
+    settled, far, rounds = spark.createDataFrame([], schema), spark.createDataFrame([(int(source), 0.0)], schema), 0
+    while True:
+        far, found = stored(_least(far).join(settled, "id", "left_anti"), F.min("distance").alias("least"))
+        if found["least"] is None:
+            return (vertices.select("id").join(settled, "id", "left")
+                    .select("id", F.coalesce("distance", F.lit(float("inf"))).alias("distance")))
+        end = found["least"] + width
+        near, open_ends = stored(far.where(F.col("distance") < end), F.count(F.lit(1)).alias("n"))
+        senders, number = near, open_ends["n"]
+        while number:
+            rounds += 1
+            if rounds > max_iterations:
+                raise RuntimeError(f"shortest paths did not converge in {max_iterations} iterations")
+            offers = _least(sent(senders, number).where(F.col("distance") < end)).withColumnRenamed("distance", "offer")
+            better = F.col("offer").isNotNull() & (F.col("distance").isNull() | (F.col("offer") < F.col("distance")))
+            merged, found = stored(near.join(offers, "id", "full").select("id", F.least("distance", "offer").alias("distance"), better.alias("better")),
+                                   F.count_if("better").alias("n"))
+            near, senders, number = merged.drop("better"), merged.where("better").drop("better"), found["n"]
+        path = f"{folder}/band={rounds}"
+        near.join(settled, "id", "left_anti").write.parquet(path)
+        done = spark.read.schema(schema).parquet(path)
+        far = far.where(F.col("distance") >= end).unionByName(sent(done, done.count()).where(F.col("distance") >= end))
+        settled = spark.read.schema(schema).parquet(folder)
 
 
 def vertex_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -190,11 +209,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, toleran
     checkpoint_root(vertices.sparkSession)
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("edges"))
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    shares = keyed_join(pairs, out, "src").select(
-        F.col("src").alias("id"), "dst", (F.col("n") / F.col("edges")).alias("share")).checkpoint(eager=True)
+    shares, hot = store_with_hot_keys(keyed_join(pairs, out, "src").select(
+        F.col("src").alias("id"), "dst", (F.col("n") / F.col("edges")).alias("share")), "id")
     ranks = vertex_ids(vertices, edges).select("id", F.lit(float(reset)).alias("rank"), F.lit(0.0).alias("growth")).checkpoint(eager=True)
     for _ in range(max_iterations):
-        passed = keyed_join(shares, ranks.select("id", "rank"), "id", stored=True).select(
+        passed = keyed_join(shares, ranks.select("id", "rank"), "id", stored=True, hot=hot).select(
             F.col("dst").alias("id"), F.lit(0.0).alias("old"), (F.col("share") * F.col("rank")).alias("got"))
         summed = (ranks.select("id", F.col("rank").alias("old"), F.lit(0.0).alias("got")).unionByName(passed)
                   .groupBy("id").agg(F.sum("old").alias("old"), F.sum("got").alias("got")))

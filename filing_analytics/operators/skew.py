@@ -22,11 +22,13 @@ from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root, fits_
 # Keys that the sketch of frequent keys keeps count of, and those it reports at most. A key with more than about a
 # ten-thousandth of all rows is never missed.
 TRACKED_KEYS, HOT_KEYS = 16_384, 10_000
+# Rows of one key that a task may get.
+HOT_ROWS = 1_000_000
 # Tasks that rows without a key are dealt to; they match nothing.
 NULL_PARTS = 64
 
 
-def store_with_hot_keys(rows: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, dict]:
+def store_with_hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> tuple[DataFrame, dict]:
     """``rows`` computed once into the checkpoint folder, and the keys with at least ``hot_rows`` rows with their row counts."""
     checkpoint_root(rows.sparkSession)
     seen = Observation()
@@ -49,13 +51,15 @@ def spread_join(large: DataFrame, keyed: DataFrame, key: str, how: str, hot: Map
 
 
 def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
-               max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot_rows: int = 1_000_000, stored: bool = False) -> DataFrame:
+               max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot_rows: int = HOT_ROWS, stored: bool = False,
+               hot: Mapping | None = None) -> DataFrame:
     """Join ``large`` with ``keyed`` (few rows for each ``key``) as an inner or left join.
 
     ``hot_rows`` is the number of rows of ``large`` above which a key is
     treated as hot. ``keyed`` is computed once into the checkpoint folder,
     unless it is ``stored`` already, and so is ``large`` if ``keyed`` is too
-    large to be broadcast.
+    large to be broadcast. A ``large`` side that serves several joins can be
+    stored before by ``store_with_hot_keys``, whose keys are then given as ``hot``.
     """
     if how not in ("inner", "left"):
         raise ValueError("keyed_join supports inner and left joins")
@@ -65,7 +69,6 @@ def keyed_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
         keyed, small = stored_with_size(keyed, max_broadcast_rows)
     if small:
         return large.join(F.broadcast(keyed), key, how)
-    if how == "inner":
-        large = large.where(F.col(key).isNotNull())
-    large, hot = store_with_hot_keys(large, key, hot_rows)
+    if hot is None:
+        large, hot = store_with_hot_keys(large.where(F.col(key).isNotNull()) if how == "inner" else large, key, hot_rows)
     return spread_join(large, keyed, key, how, hot, hot_rows) if hot or how == "left" else large.join(keyed, key, how)
