@@ -50,6 +50,6 @@ def not_matching(records: DataFrame, predicate: Column) -> DataFrame:
     return records.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def error_records(records: DataFrame) -> Column:
-    """Predicate of the error records written for oversized summaries."""
+def error_records() -> Column:
+    """Condition that holds for the error records written for oversized summaries."""
     return F.col("table_data_hash") == F.lit(ERROR_HASH)

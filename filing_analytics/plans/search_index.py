@@ -139,11 +139,11 @@ def publish_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The number of records sent is stored beside the index, in ``<index>-sent``.
     """
-    target = index.FileIndex(work_dir(spark, "search_index"))
-    sent = index.publish(index_records(files.read_table(spark, data_dir, "table_docs")), target)
+    target, records = index.ParquetIndex(work_dir(spark, "search_index")), index_records(files.read_table(spark, data_dir, "table_docs"))
+    sent = index.publish(records, target)
     log.info("sent %d index records to %s", sent, target.path)
     spark.range(1).select(F.lit(sent).cast("long").alias("sent")).write.mode("append").parquet(f"{target.path}-sent")
-    return target.read(spark).select(*IX.INDEX_FIELDS)
+    return target.read(spark, records.schema)
 
 
 INDEX_RECORDS_SQL = f"""
@@ -156,11 +156,9 @@ FROM ({SANITIZE_SQL})
 
 def delete_index_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index after its error records of oversized summaries were deleted."""
-    target = index.FileIndex(work_dir(spark, "search_index"))
-    index.publish(index_records(files.read_table(spark, data_dir, "table_docs")), target)
-    current = target.read(spark)
-    target.delete(current.where(IX.error_records(current)))
-    return target.read(spark).select(*IX.INDEX_FIELDS)
+    target, records = index.ParquetIndex(work_dir(spark, "search_index")), index_records(files.read_table(spark, data_dir, "table_docs"))
+    index.publish(records, target)
+    return index.delete_where(target.read(spark, records.schema), IX.error_records(), work_dir(spark, "search_index"))
 
 
 DELETE_INDEX_SQL = f"""
@@ -209,10 +207,10 @@ def publish_enriched_index(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = enriched_records(files.read_table(spark, data_dir, "table_docs"),
                            files.read_table(spark, data_dir, "filing_lines"))
     cleaned = IX.trim_strings(IX.sanitize_fields(T.guard_oversize(rec)))
-    target = index.FileIndex(work_dir(spark, "enriched_index"))
+    target = index.ParquetIndex(work_dir(spark, "enriched_index"))
     sent = index.publish(cleaned, target)
     log.info("sent %d enriched index records to %s", sent, target.path)
-    return target.read(spark).select(*IX.ENRICHED_FIELDS)
+    return target.read(spark, cleaned.schema).select(*IX.ENRICHED_FIELDS)
 
 
 PUBLISH_ENRICHED_SQL = f"""

@@ -1,153 +1,139 @@
-"""Publishing records to a search index in batches from the executors.
-
-Each task opens its own client (made by a caller-supplied, picklable
-factory), adds its rows in batches of ``batch_size`` and commits every full
-batch and a non-empty remainder. Records carry stable ids, so a batch that a
-retried task sends again overwrites the same documents instead of adding
-copies. The job returns how many records were sent.
-
-``FileIndex`` is an index kept as Parquet files, one file per commit, named
-by publish run, partition, batch and task attempt, so attempts of one task
-that overlap never touch each other's files. Reading it keeps the record of
-the latest publish per id, unless the id was deleted since.
+"""Publishing records to a search index as a Spark data source.
+
+Tasks hand their rows to a client in batches of ``batch_size``, which the
+client keeps out of sight. When all tasks are done, Spark's commit on the
+driver makes the batches of the run searchable at once. Batches of tasks
+that failed or ran twice are not named in the commit, so they leave nothing
+behind. Records have stable ids; the newest run that sent an id wins.
+
+A live server is reached through any picklable object with the methods of
+``IndexClient``. ``ParquetIndex`` is one that keeps the index as Parquet,
+with a folder for each run.
 """
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs as pafs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StringType, StructField, StructType
 
+from filing_analytics.operators.index import not_matching
 from filing_analytics.session import local_path
 
 DEFAULT_BATCH = 10_000
 
 
 class IndexClient(Protocol):
-    def add(self, batch: pa.Table) -> None: ...
-    def commit(self) -> None: ...
-    def close(self) -> None: ...
+    def add(self, run: str, batch: pa.Table) -> str:
+        """Keep a batch of a run for later and return a name for it."""
+
+    def publish(self, run: str, names: Sequence[str]) -> None:
+        """Make the named batches searchable, all at once, and drop the others of the run."""
+
+    def discard(self, run: str) -> None:
+        """Drop everything that was added for a run."""
 
 
 @dataclass(frozen=True)
-class FileIndex:
-    """A search index stored as Parquet commit files under ``path``."""
+class ParquetIndex:
+    """A search index in Parquet files under ``path``."""
     path: str
-    run: str = "run"
-
-    def __call__(self) -> "FileIndexClient":
-        return FileIndexClient(self.path, self.run)
-
-    def for_run(self, run: str) -> "FileIndex":
-        """The same index, with commits of one publish run named by ``run``."""
-        return FileIndex(self.path, run)
-
-    def prepare(self, records: DataFrame, key: str = "id") -> None:
-        """Store the columns of ``records``, so that an index without any record can be read."""
-        records.limit(0).write.mode("append").parquet(self.path)
-        records.limit(0).select(key, F.lit("").alias("deleted")).write.mode("append").parquet(f"{self.path}-deleted")
-
-    def delete(self, ids: DataFrame, key: str = "id") -> None:
-        """Remove the records with the given ids; a later publish may add them again."""
-        ids.select(key, F.lit(run_tag()).alias("deleted")).write.mode("append").parquet(f"{self.path}-deleted")
-
-    def read(self, spark: SparkSession, key: str = "id") -> DataFrame:
-        """Current index content: the record of the latest commit per id, without deleted ones."""
-        raw = spark.read.parquet(self.path).withColumn("_file", F.input_file_name())
-        latest = raw.groupBy(key).agg(F.max_by(F.struct(*[c for c in raw.columns if c not in (key, "_file")]),
-                                               "_file").alias("r"), F.max("_file").alias("_file"))
-        latest = latest.withColumn("_run", F.regexp_extract("_file", r"commit-([0-9a-z]+)-[^/]*$", 1))
-        deleted = spark.read.parquet(f"{self.path}-deleted").groupBy(key).agg(F.max("deleted").alias("_deleted"))
-        current = latest.join(deleted, key, "left").where(F.col("_deleted").isNull() | (F.col("_deleted") < F.col("_run")))
-        return current.select(key, "r.*")
-
-
-class FileIndexClient:
-    """Client of ``FileIndex``: each commit writes the pending rows as one file."""
-
-    def __init__(self, path: str, run: str = "run"):
-        local = local_path(path)
-        if local is None:
-            self._fs, self._root = pafs.FileSystem.from_uri(path)
-        else:
-            self._fs, self._root = pafs.LocalFileSystem(), os.path.abspath(local)
-        self._fs.create_dir(self._root, recursive=True)
-        ctx = TaskContext.get()
-        self._part = ctx.partitionId() if ctx else 0
-        self._run = run
-        self._attempt = uuid.uuid4().hex[:12]
-        self._batch = 0
-        self._pending: list[pa.Table] = []
-
-    def add(self, batch: pa.Table) -> None:
-        self._pending.append(batch)
-
-    def commit(self) -> None:
-        if not self._pending:
-            return
-        table = pa.concat_tables(self._pending)
-        name = f"{self._root}/commit-{self._run}-{self._part:05d}-{self._batch:06d}-{self._attempt}.parquet"
-        tmp = f"{self._root}/.tmp-{uuid.uuid4().hex}"
-        pq.write_table(table, tmp, filesystem=self._fs)
-        self._fs.move(tmp, name)
-        self._batch += 1
-        self._pending = []
-
-    def close(self) -> None:
-        self._pending = []
-
-
-def run_tag() -> str:
-    """A name for a publish or delete run that sorts by time."""
-    return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-
-
-def publish(records: DataFrame, client_factory: Callable[[], IndexClient],
-            batch_size: int = DEFAULT_BATCH) -> int:
-    """Send ``records`` to the index; returns the number of records sent.
-
-    A factory with ``for_run`` gets a run tag that sorts by time, so the
-    commits of this call are told apart from earlier publishes.
+
+    def _folder(self, run: str) -> tuple[fs.FileSystem, str, str]:
+        """The file system, where batches of a run wait (readers skip such names), and where they go."""
+        local = local_path(self.path)
+        system, root = fs.FileSystem.from_uri(self.path) if local is None else (fs.LocalFileSystem(), local)
+        return system, f"{root}/_{run}", f"{root}/run={run}"
+
+    def add(self, run: str, batch: pa.Table) -> str:
+        system, waiting, _ = self._folder(run)
+        system.create_dir(waiting, recursive=True)
+        name = f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(batch, f"{waiting}/{name}", filesystem=system)
+        return name
+
+    def publish(self, run: str, names: Sequence[str]) -> None:
+        system, waiting, final = self._folder(run)
+        system.create_dir(waiting, recursive=True)
+        for file in system.get_file_info(fs.FileSelector(waiting)):
+            if file.base_name not in set(names):
+                system.delete_file(file.path)
+        system.move(waiting, final)
+
+    def discard(self, run: str) -> None:
+        system, waiting, _ = self._folder(run)
+        if system.get_file_info(waiting).type != fs.FileType.NotFound:
+            system.delete_dir(waiting)
+
+    def read(self, spark: SparkSession, schema: StructType, key: str = "id") -> DataFrame:
+        """Current records: the one of the newest run for each ``key``."""
+        rows = spark.read.schema(StructType([*schema, StructField("run", StringType())])).parquet(self.path)
+        rest = [c for c in schema.names if c != key]
+        return rows.groupBy(key).agg(F.max_by(F.struct(*rest), "run").alias("r")).select(*[key if c == key else F.col(f"r.{c}") for c in schema.names])
+
+
+@dataclass
+class _Sent(WriterCommitMessage):
+    names: list[str]
+
+
+def _source(client: IndexClient, run: str, batch_size: int) -> type[DataSource]:
+    class Writer(DataSourceArrowWriter):
+        def write(self, iterator: Iterator[pa.RecordBatch]) -> _Sent:
+            names, waiting, rows = [], [], 0
+            for batch in iterator:
+                while batch.num_rows:
+                    part = batch.slice(0, batch_size - rows)
+                    batch, rows = batch.slice(part.num_rows), rows + part.num_rows
+                    waiting.append(part)
+                    if rows == batch_size:
+                        names.append(client.add(run, pa.Table.from_batches(waiting)))
+                        waiting, rows = [], 0
+            if waiting:
+                names.append(client.add(run, pa.Table.from_batches(waiting)))
+            return _Sent(names)
+
+        def commit(self, messages: list[_Sent | None]) -> None:
+            client.publish(run, [name for m in messages if m for name in m.names])
+
+        def abort(self, messages: list[_Sent | None]) -> None:
+            client.discard(run)
+
+    class Source(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return f"index_{run}"
+
+        def writer(self, schema: StructType, overwrite: bool) -> Writer:
+            return Writer()
+
+    return Source
+
+
+def publish(records: DataFrame, client: IndexClient, batch_size: int = DEFAULT_BATCH) -> int:
+    """Send ``records`` to the index in one run and return how many there were.
+
+    Readers see all of the run or, if it fails, nothing of it.
     """
-    if hasattr(client_factory, "prepare"):
-        client_factory.prepare(records)
-    if hasattr(client_factory, "for_run"):
-        client_factory = client_factory.for_run(run_tag())
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = client_factory()
-        sent, pending, buffered = 0, [], 0
-        try:
-            for rb in batches:
-                offset = 0
-                while offset < rb.num_rows:
-                    take = min(batch_size - buffered, rb.num_rows - offset)
-                    pending.append(rb.slice(offset, take))
-                    buffered += take
-                    offset += take
-                    if buffered == batch_size:
-                        client.add(pa.Table.from_batches(pending))
-                        client.commit()
-                        sent += buffered
-                        pending, buffered = [], 0
-            if buffered:
-                client.add(pa.Table.from_batches(pending))
-                client.commit()
-                sent += buffered
-        finally:
-            client.close()
-        yield pa.RecordBatch.from_pydict({"sent": [sent]})
-
-    counts = records.mapInArrow(send, "sent long")
-    total = counts.agg(F.sum("sent")).first()[0]
-    return int(total or 0)
+    run, sent = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}", Observation()
+    source = _source(client, run, batch_size)
+    records.sparkSession.dataSource.register(source)
+    records.observe(sent, F.count(F.lit(1)).alias("rows")).write.format(source.name()).mode("append").save()
+    return sent.get["rows"]
+
+
+def delete_where(records: DataFrame, condition: Column, path: str) -> DataFrame:
+    """The records of an index for which ``condition`` isn't true, published as a new index at ``path``; the old one stays as it is."""
+    index = ParquetIndex(path)
+    publish(not_matching(records, condition), index)
+    return index.read(records.sparkSession, records.schema)
