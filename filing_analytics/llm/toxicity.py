@@ -22,6 +22,10 @@ SAMPLE, CLASSIFIERS = 4000, 3
 STEPS, RATE, SHRINKAGE = 300, 0.1, 1e-3
 # A feature counts if this many positive texts have it, and this many standard errors more than usual.
 LEAST_TEXTS, LEAST_LIFT = 3, 4.0
+# Share of toxic texts that is tried first.
+GUESS = 0.1
+# Logarithm of the odds that a text is toxic, where there is nothing to learn from.
+UNKNOWN = -7.0
 # One text in HELD_OUT is kept from learning.
 HELD_OUT = 5
 
@@ -78,33 +82,54 @@ def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], p
     return used, weights[:-1], float(weights[-1])
 
 
+def estimate_prior(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> float:
+    """Share of ``unlabelled`` texts that are like the positive ones, however many positives were labelled.
+
+    A classifier learned from one half scores the other. Above every score the
+    positives can't have a larger share of their own than the unlabelled
+    texts have room for, so the least ratio of the two shares is the estimate.
+    """
+    found = []
+    for half in (0, 1):
+        used, weights, _ = fit_non_negative(positive[half::2], unlabelled[half::2], GUESS)
+        by_feature = np.zeros(FEATURES)
+        by_feature[used] = weights
+        scores, others = (np.array([by_feature[t].sum() for t in texts[1 - half::2]]) for texts in (positive, unlabelled))
+        if len(scores) and len(others):
+            # Scores that fewer than half of the positives reach say little.
+            levels = np.unique(scores[scores <= np.median(scores)])
+            found.append(min(((others >= t).sum() + 1) / (len(others) + 1) / (scores >= t).mean() for t in levels))
+    return float(np.clip(np.mean(found) if found else 0, 0.001, 0.5))
+
+
 def held_out(doc_id: str) -> Column:
     """True for the fifth of the ids whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT == 0, F.lit(False))
 
 
-def _fit(prior: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+def _fit(prior: float | None) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["toxic", "doc_id"], kind="stable")
         features = [f for _, some, ends in text_features(pa.array(rows["text"], pa.large_string())) for f in np.split(some, ends)[:-1]]
         known = int((~rows["toxic"]).sum())
-        used, weights, offset = fit_non_negative(features[known:], features[:known], prior)
+        positive, unlabelled = features[known:], features[:known]
+        used, weights, offset = fit_non_negative(positive, unlabelled, estimate_prior(positive, unlabelled) if prior is None else prior)
         return pd.DataFrame({"feature": np.append(used, -1), "weight": np.append(weights, offset)})
     return run
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> tuple[np.ndarray, float]:
     """Weights of all features, and the offset, averaged over ``CLASSIFIERS`` classifiers.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null; a document with
     several labels is toxic if any says so). Each classifier sees its own random draw of at
     most ``SAMPLE`` confirmed toxic texts and ``SAMPLE`` unlabelled ones,
-    none of them held out, and is trained in a task of its own. The class
-    prior is the toxic share of the labelled documents. Without toxic
+    none of them held out, and is trained in a task of its own. ``prior`` is the toxic share of all
+    documents. Unless given, it is estimated from the unlabelled texts, since
+    labelled ones are rarely a fair sample. Without toxic
     examples every text gets the same low score.
     """
     known = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    prior = min(0.5, max(0.001, known.agg(F.avg("toxic")).first()[0] or 0.0))
     ids = docs.where(F.col("doc_id").isNotNull() & ~held_out("doc_id")).select("doc_id")
     toxic = ids.join(known.where("toxic = 1"), "doc_id", "left_semi")
 
@@ -123,15 +148,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, floa
     weights = np.zeros(FEATURES)
     is_weight = model["feature"] >= 0
     weights[model["feature"][is_weight]] = model["weight"][is_weight]
-    return weights, float(model["weight"][~is_weight].sum()) if len(model) else float(np.log(prior / (1 - prior)))
+    return weights, float(model["weight"][~is_weight].sum()) if len(model) else UNKNOWN
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """``docs`` with ``score``, the chance from 0 to 1 that the whole ``text`` is toxic.
+def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name``, the chance from 0 to 1 that the whole ``text`` is toxic.
 
-    Null text is scored like empty text. An input column ``score`` is replaced.
+    Null text is scored like empty text. An input column of that name is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(name)
     used = np.flatnonzero(model[0])
     sparse, offset = (used, model[0][used]), model[1]
 
@@ -144,14 +169,14 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
                 sums = np.concatenate([[0], np.cumsum(weights[features])])
                 margins.append(np.diff(sums[np.concatenate([[0], ends])]))
             score = 1 / (1 + np.exp(-np.clip(np.concatenate(margins) + offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, name])
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("score", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that are more likely toxic than not."""
-    return score_toxicity(docs, learn_toxicity(docs, labels)).where("score < 0.5").select(docs.columns)
+    return score_toxicity(docs, learn_toxicity(docs, labels), "__toxicity").where("__toxicity < 0.5").select(docs.columns)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
