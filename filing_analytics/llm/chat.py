@@ -43,9 +43,9 @@ def render(turns: Sequence[Mapping[str, str]], speaker: str) -> tuple[str, list[
 
 def _perspectives(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for conv, part, turns in zip(batch["conv_id"], batch["part"], batch["turns"]):
-            speakers = sorted({t["speaker"] for t in turns} - {SYSTEM, UNKNOWN})
-            rows = [(conv, part, s, len(turns), *render(turns, s)) for s in speakers]
+        for conv, part, speakers, opening, turns in zip(*(batch[c] for c in ("conv_id", "part", "speakers", "opening", "turns"))):
+            shown = [{"speaker": SYSTEM, "text": opening}, *turns] if part and opening is not None else turns
+            rows = [(conv, part, s, len(turns), *render(shown, s)) for s in sorted({*speakers} - {SYSTEM, UNKNOWN})]
             yield pd.DataFrame(rows, columns=["conv_id", "part", "speaker", "n_turns", "rendered", "learn_from", "learn_to"])
 
 
@@ -62,16 +62,18 @@ def rotate_perspectives(conversations: DataFrame) -> DataFrame:
     a speaker is shown as the user ``unknown``, who gets no view, and neither
     does ``system``. Rows without ``conv_id`` belong to no dialogue and are
     left out. Dialogues of over 1000 turns are rendered in parts of
-    1000, each for the speakers who speak in it.
+    1000, every part for everyone who speaks in the dialogue. If the dialogue opens with a system turn,
+    so does each of its parts.
     """
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id", F.col("turn").isNull().alias("late"), "turn", F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text")).distinct()
     numbered = running_sums(turns, ["conv_id", "late", "turn", "speaker", "text"], {"number": F.lit(1)})
-    starts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+    system = F.min_by(F.struct(F.when(F.col("speaker") == SYSTEM, F.col("text")).alias("text")), "number")["text"]
+    starts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"), F.collect_set("speaker").alias("speakers"), system.alias("opening"))
     placed = numbered.join(starts, "conv_id").withColumn("at", F.col("number") - F.col("first"))
     dialogues = placed.groupBy("conv_id", F.floor(F.col("at") / PART_TURNS).alias("part")).agg(
-        F.array_sort(F.collect_list(F.struct("at", "speaker", "text"))).alias("turns"))
+        F.array_sort(F.collect_list(F.struct("at", "speaker", "text"))).alias("turns"), F.first("speakers").alias("speakers"), F.first("opening").alias("opening"))
     return dialogues.mapInPandas(_perspectives, "conv_id long, part long, speaker string, n_turns int, rendered string, "
                                                 "learn_from array<int>, learn_to array<int>")
 

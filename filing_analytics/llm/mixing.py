@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filing_analytics.llm.common import fingerprint, rows_of, running_sums, saved, table, word_count
+from filing_analytics.session import bounded_broadcast
 
 # Weights dealt to the sources in code-point order, repeating.
 WEIGHTS = (1, 2, 3)
@@ -49,7 +50,8 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
     targets = saved(source_targets(sized))
     ordered = saved(running_sums(sized, ["__none", "source", "__key"], {"__before": F.col("size")}))
     starts = ordered.groupBy("source").agg(F.min("__before").alias("__start")).withColumnRenamed("source", "__source")
-    known = targets.join(starts, F.col("source").eqNullSafe(F.col("__source"))).drop("source")
+    # One row for each source: sent to the documents, so that those of a large source stay where they are.
+    known = bounded_broadcast(saved(targets.join(starts, F.col("source").eqNullSafe(F.col("__source"))).drop("source")))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - F.col("epochs") * F.col("source_size") - (F.col("__before") - F.col("__start"))

@@ -199,6 +199,15 @@ def test_perspectives(spark):
     assert learned(got["bob"]) == ["Hello<|im_end|>\n"] and "user name=ann\nBye" in got["bob"]["rendered"]
 
 
+def test_long_dialogue_is_whole_in_every_view(spark):
+    # A made-up dialogue in which one person speaks only once.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "eve", "Only now.")] + [(1, i, ("ann", "bob")[i % 2], f"Turn {i}") for i in range(2, 1500)]
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r["part"], r["speaker"], r["n_turns"]) for r in got} == {(p, s, n) for p, n in ((0, 1000), (1, 500)) for s in ("ann", "bob", "eve")}
+    assert all(r["rendered"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>") for r in got)
+    assert {len(r["learn_from"]) for r in got if r["speaker"] == "eve"} == {0, 1}
+
+
 def test_license_statements(spark):
     texts = [prose(7, 50) + "\nRELEASED under the MIT license! " + prose(8, 50), "Licensed under CC BY-NC 4.0.", "under the MIT License", None, "",
              "Redistribution and use in source or binary forms, with or without modification, are permitted provided that the following conditions are met"]
@@ -246,6 +255,19 @@ def test_passages_made_of_stock_lines(spark):
     assert (got["to_word"] - got["from_word"] >= 58).all()
 
 
+def test_passages_of_all_lengths_with_up_to_a_fifth_changed(spark):
+    rng, texts = np.random.default_rng(6), []
+    for i in range(200):
+        length, share = rng.integers(55, 101), rng.random() / 5
+        words_ = prose(7000 + i, length).split()
+        changed = list(words_)
+        for at in rng.permutation(length)[:int(share * length)]:
+            changed[at] = f"other{at}"
+        texts += [f"{prose(8000 + 2 * i + n, 40)} {' '.join(p)} {prose(9000 + 2 * i + n, 40)}" for n, p in enumerate((words_, changed))]
+    got = passages.repeated_passages(documents(spark, texts)).toPandas()
+    assert len(set(got["doc_id"])) >= 0.95 * len(texts) and (got["doc_id"] // 2 == got["other_id"] // 2).all()
+
+
 def test_passages_with_changed_words(spark):
     rng, texts = np.random.default_rng(5), []
     for i in range(120):
@@ -276,6 +298,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert untaught.agg(F.max("score")).first()[0] < 0.01
 
 
+def test_toxicity_with_as_many_toxic_as_clean_labels(spark):
+    rng = np.random.default_rng(12)
+    # Made-up insults stand for toxic text; 5 texts in 100 have them.
+    toxic = rng.random(2500) < 0.05
+    docs = documents(spark, [prose(5000 + i, 60, 400) + (" blockhead nitwit" if t else "") for i, t in enumerate(toxic)])
+    chosen = [*np.flatnonzero(toxic)[:80], *np.flatnonzero(~toxic)[:80]]
+    labels = spark.createDataFrame([(int(i), int(toxic[i])) for i in chosen], "doc_id long, toxic int")
+    kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()}
+    assert np.mean([i in kept for i in np.flatnonzero(~toxic)]) >= 0.97
+    assert np.mean([i in kept for i in np.flatnonzero(toxic)]) <= 0.1
+
+
 def test_words_match_a_plain_split():
     texts = ["A b\tC", "", None, " x\x0by ", "é É z", "one"]
     found = []
@@ -303,5 +337,5 @@ def test_pipeline_stages_keep_columns_and_odd_rows(spark, odd):
     more = odd.withColumns({"text_key": F.lit("own"), "score": F.lit(1), "size": F.lit(2)})
     for result in (toxicity.drop_toxic(odd, labels), exact.drop_exact_copies(odd), near.drop_near_copies(odd), mixing.draw_mix(odd)):
         assert result.columns == odd.columns and result.count() > 0
-    for result in (exact.drop_exact_copies(more), near.drop_near_copies(more), mixing.draw_mix(more)):
-        assert result.columns == more.columns and {r["text_key"] for r in result.collect()} == {"own"}
+    for result in (toxicity.drop_toxic(more, labels), exact.drop_exact_copies(more), near.drop_near_copies(more), mixing.draw_mix(more)):
+        assert result.columns == more.columns and {(r["text_key"], r["score"]) for r in result.collect()} == {("own", 1)}
