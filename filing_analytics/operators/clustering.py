@@ -8,8 +8,10 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -78,6 +80,60 @@ def fit_kmeans(points: DataFrame, k: int = 5, iterations: int = 6, seed: int = 4
         vectors.unpersist()
 
 
+def first_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` rows of ``sample``, each drawn with a chance that grows with its squared distance from those before (k-means++)."""
+    rng = np.random.default_rng((seed, k))
+    chosen = [sample[rng.integers(len(sample))]]
+    for _ in range(1, k):
+        far = np.min([((sample - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+        chosen.append(sample[rng.choice(len(sample), p=far / far.sum()) if far.sum() else rng.integers(len(sample))])
+    return np.array(chosen)
+
+
+def _moves(models: dict[int, np.ndarray]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For each model and centre of a task's points: how many are nearest to it, their sum and squared distances."""
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, costs = ({k: np.zeros(k) for k in models} for _ in range(2))
+        sums = {k: np.zeros_like(centres) for k, centres in models.items()}
+        for batch in batches:
+            if not len(batch):
+                continue
+            points = np.stack(batch["features"].to_numpy())
+            for k, centres in models.items():
+                distance = np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)
+                nearest = distance.argmin(axis=1)
+                counts[k] += np.bincount(nearest, minlength=k)
+                costs[k] += np.bincount(nearest, distance.min(axis=1), k)
+                np.add.at(sums[k], nearest, points)
+        yield pd.DataFrame([(k, i, counts[k][i], costs[k][i], sums[k][i]) for k in models for i in range(k)],
+                           columns=["k", "cluster", "n", "cost", "sums"])
+    return run
+
+
+def sweep_kmeans(points: DataFrame, ks: Sequence[int], iterations: int = 6, seed: int = 42, sample_rows: int = 10_000) -> dict[int, tuple[np.ndarray, float]]:
+    """Centres and cost of k-means for every number of clusters in ``ks``; one scan of ``points`` serves all of them in each iteration.
+
+    ``points`` has ``features`` without nulls, all of one length. First centres are drawn from
+    ``sample_rows`` points with the least hashes; everything else is computed
+    over all points. Only sums for each centre come to the caller. A centre that loses all points stays where it is.
+    Without points there are no centres and the cost is zero.
+    """
+    sample = points.select("features").orderBy(F.xxhash64(F.lit(seed), "features")).limit(sample_rows).toPandas()["features"]
+    if not len(sample):
+        return {k: (np.zeros((0, 0)), 0.0) for k in ks}
+    models = {k: first_centres(np.stack(sample.to_numpy()), k, seed) for k in ks}
+    for turn in range(iterations + 1):
+        parts = points.select("features").mapInPandas(_moves(models), "k int, cluster int, n double, cost double, sums array<double>")
+        by_value = parts.select("k", "cluster", "n", "cost", F.posexplode("sums").alias("at", "value"))
+        found = by_value.groupBy("k", "cluster", "at").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.sum("value").alias("value")).toPandas()
+        costs = found[found["at"] == 0].groupby("k")["cost"].sum()
+        if turn == iterations:
+            return {k: (models[k], float(costs[k])) for k in ks}
+        for k, cluster, at, n, value in found[["k", "cluster", "at", "n", "value"]].itertuples(index=False):
+            if n:
+                models[k][cluster, at] = value / n
+
+
 def centre_table(spark, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Centres as ``cluster, centre`` rows."""
     return spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centres)],

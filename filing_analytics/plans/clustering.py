@@ -26,19 +26,14 @@ def kmeans_centres(spark: SparkSession, data_dir: str, k: int = 5, iterations: i
 
 def kmeans_cost_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (1, 2, 3, 4, 5),
                       iterations: int = 6, seed: int = 42) -> DataFrame:
-    """Clustering cost for each k."""
+    """Clustering cost for each k, all of them fitted together."""
     points = _points(spark, data_dir)
-    dim = KM.vector_length(points)
-    valid = KM.valid_points(points, dim).persist()
+    valid = KM.valid_points(points, KM.vector_length(points)).persist()
     try:
-        rows = []
-        for k in ks:
-            centres = KM.fit_kmeans(valid, k, iterations, seed, dim)
-            cost = KM.clustering_cost(KM.assign_clusters(valid, centres)).first()["cost"]
-            rows.append((k, float(cost)))
+        found = KM.sweep_kmeans(valid, ks, iterations, seed)
     finally:
         valid.unpersist()
-    return spark.createDataFrame(rows, "k int, cost double")
+    return spark.createDataFrame([(k, cost) for k, (_, cost) in found.items()], "k int, cost double")
 
 
 def cluster_points_kmeans(spark: SparkSession, data_dir: str, k: int = 5, iterations: int = 6,

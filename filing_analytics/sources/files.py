@@ -90,6 +90,15 @@ def scan_collection(spark: SparkSession, path: str, fields: Sequence[str], where
     return df.select(*fields)
 
 
+def read_vocabulary_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``name, term`` for every term in the text files below ``path``, in folders ``name=<list>/layout=<layout>``.
+
+    Files are read whole, so terms may be divided by any line end. See ``listed_terms`` for the layouts.
+    """
+    texts = spark.read.schema("value string, name string, layout string").text(path, wholetext=True)
+    return listed_terms(texts.withColumnRenamed("value", "content"))
+
+
 def listed_terms(list_files: DataFrame) -> DataFrame:
     """``name, term`` for every term in vocabulary files given as rows of ``name``, ``layout`` and ``content``.
 
@@ -115,11 +124,7 @@ def rating_fields(lines: DataFrame) -> DataFrame:
                         F.when(F.abs(rating) < float("inf"), rating).alias("rating"))
 
 
-def read_vocabulary_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All vocabularies and stop lists as named terms."""
-    return listed_terms(read_table(spark, data_dir, "vocabulary_files"))
-
-
-def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommender's raw rating lines as typed ratings."""
-    return rating_fields(read_table(spark, data_dir, "rating_lines"))
+def read_rating_lines(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Typed ratings from text files whose lines hold a line number, ``sep`` and ``user,item,rating``."""
+    parts = F.split("value", sep, 2)
+    return rating_fields(spark.read.text(path, lineSep="\n").select(F.get(parts, F.lit(0)).try_cast("bigint").alias("line_no"), F.get(parts, F.lit(1)).alias("line")))
