@@ -91,7 +91,9 @@ def filings_between(docs: DataFrame, start: str | None = None, end: str | None =
     for bound, inside in ((start, F.col("time") >= iso_epoch_seconds(F.lit(start))), (end, F.col("time") < iso_epoch_seconds(F.lit(end)))):
         if bound is not None:
             filings = filings.where(inside)
-    return filings.select("file_id", "stock_code", F.year(F.timestamp_seconds("time")).alias("year"),
+    # From the day number, so that the session's time zone plays no part.
+    year = F.year(F.date_from_unix_date(F.floor(F.col("time") / 86_400).cast("int")))
+    return filings.select("file_id", "stock_code", year.alias("year"),
                           *[_commas_to_spaces(F.coalesce(c, F.lit(""))).alias(c) for c in ("type", "industry")])
 
 

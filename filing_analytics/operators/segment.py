@@ -140,6 +140,14 @@ def _likely(words: DataFrame) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.
     return run
 
 
+def dictionary_words(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``doc_id, word`` for every ``word`` of a dictionary that stands anywhere in the ``text`` of ``docs``, once for each document."""
+    checkpoint_root(words.sparkSession)
+    words = words.checkpoint(eager=True)
+    likely = docs.mapInPandas(_likely(words), docs.select("doc_id", F.col("text").alias("word")).schema)
+    return keyed_join(likely, words, "word", stored=True)
+
+
 @pandas_udf(ArrayType(StringType()))
 def _walk(texts: pd.Series, known: pd.Series) -> pd.Series:
     """Words of each text by its own list of dictionary words."""
@@ -165,10 +173,7 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned",
     if (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) <= broadcast_bytes:
         walked = docs.select("doc_id", _walk_with(words, F.col("text")).alias("words"))
     else:
-        checkpoint_root(words.sparkSession)
-        words = words.checkpoint(eager=True)
-        likely = docs.mapInPandas(_likely(words), docs.select("doc_id", F.col("text").alias("word")).schema)
-        known = keyed_join(likely, words, "word", stored=True).groupBy("doc_id").agg(F.collect_set("word").alias("known"))
+        known = dictionary_words(docs, words).groupBy("doc_id").agg(F.collect_set("word").alias("known"))
         known = known.withColumnRenamed("doc_id", "owner")
         walked = docs.join(known, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select(
             "doc_id", _walk("text", F.coalesce("known", F.array().cast("array<string>"))).alias("words"))

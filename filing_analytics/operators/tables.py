@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from filing_analytics.functions import delete_chars, java_hash, split_nonempty, strip_whitespace
 from filing_analytics.operators.skew import keyed_join
+from filing_analytics.session import checkpoint_root
 
 # Forecast-year tokens that the classifier counts twice in a token bag.
 FORECAST_YEARS = ("2012E", "2013E", "2014E", "2015E", "2016E")
@@ -173,8 +174,9 @@ def table_figures(tables: DataFrame, labelled: DataFrame) -> DataFrame:
     dropped; cells with anything else than a plain number give no row. Only
     labelled tables are taken apart.
     """
-    labels = labelled.groupBy("table_id").agg(F.collect_set("label").alias("labels"))
-    wanted = keyed_join(tables.select("_id", "data", table_id().alias("table_id")), labels, "table_id")
+    checkpoint_root(tables.sparkSession)
+    labels = labelled.groupBy("table_id").agg(F.collect_set("label").alias("labels")).checkpoint(eager=True)
+    wanted = keyed_join(tables.select("_id", "data", table_id().alias("table_id")), labels, "table_id", stored=True)
     # The cells of a table are in one task already, so neither window moves them.
     cells = _cells(one_per_table(wanted)).where(F.col("row").isNotNull() & F.col("column").isNotNull())
 
@@ -185,5 +187,5 @@ def table_figures(tables: DataFrame, labelled: DataFrame) -> DataFrame:
     number = F.replace(strip_whitespace("text"), F.lit(","), F.lit(""))
     figures = cells.withColumns({"item": heading("row", "column"), "period": heading("column", "row"), "number": number}).where(
         (F.col("row") > 0) & (F.col("column") > 0) & F.col("number").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"))
-    return keyed_join(figures, labels, "table_id").select(
+    return keyed_join(figures, labels, "table_id", stored=True).select(
         "table_id", F.explode("labels").alias("label"), "cell_no", "item", "period", F.col("number").cast("double").alias("amount"))

@@ -108,3 +108,16 @@ def vertex_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence of every vertex by the ranks of the vertices that point to it."""
     v, e = _graph(spark, data_dir)
     return GR.pagerank(v, e)
+
+
+def suggest_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each vertex could follow: those whom most of the ones it follows do."""
+    return GR.suggest_follows(_graph(spark, data_dir)[1])
+
+
+SUGGEST_FOLLOWS_SQL = """
+WITH l AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src <> dst),
+c AS (SELECT a.src AS id, b.dst AS suggested, count(*) AS common FROM l a JOIN l b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY common DESC, suggested) AS rank, suggested, common
+FROM c ANTI JOIN l ON l.src = c.id AND l.dst = c.suggested QUALIFY rank <= 10
+"""
