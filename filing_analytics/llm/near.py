@@ -17,6 +17,11 @@ from filing_analytics.llm.words import mix, shingle_sets
 SLOTS = 256
 # 42 bands of 6 slots: two texts of similarity 0.8 miss each other in all bands with probability 3e-6.
 BANDS, BAND_SLOTS = 42, 6
+# Every fourth slot, cut to a byte, serves for a first estimate. Two texts of similarity 0.8 agree in fewer than
+# LIKELY of these 64 slots with probability 3e-7; two of similarity one third agree in so many with 9e-4.
+SAMPLE_STEP, LIKELY = 4, 34
+# Texts of one band compared in one task, and rows in a task.
+PART_TEXTS, TASK_ROWS = 10_000, 200_000
 # Shingles compared in one task; every text counts for at least TEXT_WEIGHT of them.
 BLOCK_SHINGLES, TEXT_WEIGHT = 300_000, 300
 
@@ -61,17 +66,77 @@ def _sketch(k: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBa
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in shingle_sets(batch["text"], k):
-                keys = band_keys(super_minhash(sets)).view(np.int64)
+                signature = super_minhash(sets)
+                keys = band_keys(signature).view(np.int64)
+                samples = np.ascontiguousarray(signature[:, ::SAMPLE_STEP].astype(np.uint8))
                 full = np.array([len(s) > 0 for s in sets], bool)
                 ends = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
                 part = batch.slice(first, len(sets))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_key"], pa.array([len(s) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel()))],
-                    names=["doc_id", "text_key", "n_shingles", "bands"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel())), pa.array([s.tobytes() for s in samples], pa.binary())],
+                    names=["doc_id", "text_key", "n_shingles", "bands", "sample"])
     return run
 
 
+def likely_links(bucket: np.ndarray, node: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect, within each bucket, the nodes whose samples agree in at least ``LIKELY`` slots.
+
+    Not every such pair is linked: a node that is reached already isn't compared again.
+    """
+    order = np.lexsort((node, bucket))
+    bucket, node, samples = bucket[order], node[order], samples[order]
+
+    def alike(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (one == other).sum(axis=-1) >= LIKELY
+
+    _, first, sizes = np.unique(bucket, return_index=True, return_counts=True)
+    lead = np.repeat(first, sizes)
+    near = alike(samples[lead], samples)
+    links = [(lead[near], np.flatnonzero(near))]
+    # Where all are like the first node, they are connected. The others are walked from node to node.
+    whole = np.logical_and.reduceat(near, first) if len(first) else near
+    for start, size in zip(first[~whole & (sizes > 2)].tolist(), sizes[~whole & (sizes > 2)].tolist()):
+        left, reached = np.arange(start, start + size), []
+        while len(left):
+            if reached:
+                at = reached.pop()
+            else:
+                at, left = left[0], left[1:]
+            like = alike(samples[left], samples[at])
+            links.append((np.full(like.sum(), at), left[like]))
+            reached.extend(left[like].tolist())
+            left = left[~like]
+    a, b = (node[np.concatenate(side)] for side in zip(*links))
+    return a[a != b], b[a != b]
+
+
+def _compare_samples(rows: pd.DataFrame) -> pd.DataFrame:
+    samples = np.frombuffer(b"".join(rows["sample"]), np.uint8).reshape(len(rows), -1)
+    a, b = likely_links(rows.groupby(["key", "one", "two"]).ngroup().to_numpy(), rows["node"].to_numpy(), samples)
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+
+def likely_copies(texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the ``texts`` (``node``, ``bands``, ``sample``) that share a band and look alike by their samples.
+
+    Only texts of the same band are compared. A band with very many texts is
+    dealt into parts, and each pair of parts is compared in a task of its own.
+    """
+    keys = texts.select("node", F.explode("bands").alias("key"))
+    shared = saved(keys.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+                   .select("key", "texts", F.ceil(F.col("texts") / PART_TEXTS).alias("parts")))
+    rows = shared.agg(F.sum(F.col("texts") * F.greatest(F.lit(1), F.col("parts") - 1))).first()[0] or 0
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: p != F.col("part")))
+    placed = (keys.join(shared, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+              .join(texts.select("node", "sample"), "node")
+              .select("node", "key", "sample", "part", F.explode(others).alias("other"))
+              .select("node", "key", "sample", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
+    task = F.pmod(F.xxhash64("key", "one", "two"), F.lit(rows // TASK_ROWS + 1)).alias("task")
+    return placed.groupBy(task).applyInPandas(_compare_samples, "a long, b long").distinct()
+
+
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Indices of all pairs with 100 * intersection >= ``percent`` * union, from exact intersection counts.
 
@@ -122,21 +187,19 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     A text with fewer words is one shingle; a text without words, or null, has
     none and is a group of its own. Other columns are ignored.
 
-    Equal texts are compared once. Texts that share a band key, directly or
-    through others, form a candidate group; groups are laid out in blocks of
-    bounded size, and each pair of blocks of a group is compared exactly in one
-    task, which returns links enough to connect what it found.
+    Equal texts are compared once. Texts that share a band key and look alike
+    by a sample of their signatures, directly or through others, form a
+    candidate group; groups are laid out in blocks of bounded size, and each
+    pair of blocks of a group is compared exactly in one task, which returns
+    links enough to connect what it found.
     """
     texts = docs.select("doc_id", fingerprint("text").alias("text_key"), "text")
     sketches = saved(texts.mapInArrow(
-        _sketch(k), "doc_id long, text_key struct<a: long, b: long>, n_shingles long, bands array<long>"))
+        _sketch(k), "doc_id long, text_key struct<a: long, b: long>, n_shingles long, bands array<long>, sample binary"))
     classes = saved(sketches.where("n_shingles > 0").groupBy("text_key").agg(
-        F.min("doc_id").alias("low_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("low_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sample").alias("sample"))
         .withColumn("node", F.monotonically_increasing_id()))
-    keys = classes.select("node", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key", "low")
-    candidates = connected_groups(keys.join(shared, "key").where("node > low").select(
-        F.col("low").alias("a"), F.col("node").alias("b")).distinct())
+    candidates = connected_groups(likely_copies(classes))
     grouped = candidates.join(classes.select("node", "n", "low_id", "text_key"), "node")
     laid = running_sums(grouped, ["root", "n", "node"], {"before": F.col("n") + TEXT_WEIGHT})
     laid = saved(laid.withColumn("block", F.floor(F.col("before") / BLOCK_SHINGLES)))
@@ -151,7 +214,7 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     members = classes.select("node", "text_key", "low_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = members.groupBy("root").agg(F.min("low_id").alias("component_id"))
     members = members.join(smallest, "root").select("text_key", "node", "component_id")
-    return sketches.drop("bands").join(members, "text_key", "left").withColumn(
+    return sketches.drop("bands", "sample").join(members, "text_key", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id"))
 
 

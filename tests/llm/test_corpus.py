@@ -109,6 +109,41 @@ def test_near_copies_against_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in range(len(texts)) if root[i] == i]
 
 
+def test_pages_of_one_template_are_not_compared_in_full(spark, monkeypatch):
+    # Half of each made-up page is the template, so any two share a third of their shingles.
+    frame = prose(1, 60)
+    pages = documents(spark, [f"{frame} {prose(1000 + i, 60)}" for i in range(600)] + [f"{frame} {prose(1000, 60)} more"])
+    sketches = pages.select("doc_id", near.fingerprint("text").alias("text_key"), "text").mapInArrow(
+        near._sketch(4), "doc_id long, text_key struct<a: long, b: long>, n_shingles long, bands array<long>, sample binary")
+    texts = sketches.withColumnRenamed("doc_id", "node").select("node", "bands", "sample").persist()
+    meetings = texts.select(F.explode("bands").alias("key")).groupBy("key").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    links = {(r["a"], r["b"]) for r in near.likely_copies(texts).collect()}
+    assert meetings > 1000 and (0, 600) in links and len(links) < 30, (meetings, len(links))
+    # Bands dealt into parts give the same groups.
+    monkeypatch.setattr(near, "PART_TEXTS", 2)
+    again = {(r["a"], r["b"]) for r in near.likely_copies(texts).collect()}
+    assert {r["node"]: r["root"] for r in components.connected_groups(spark.createDataFrame(sorted(again), "a long, b long")).collect()} == \
+        {r["node"]: r["root"] for r in components.connected_groups(spark.createDataFrame(sorted(links), "a long, b long")).collect()}
+
+
+def test_likely_links_connect_all_alike():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 256, (6, 64), np.uint8)
+    # Chains: each sample differs from the one before in ten slots, so its ends look unlike each other.
+    samples = []
+    for row in base:
+        for step in range(6):
+            row = row.copy()
+            row[step * 10:step * 10 + 10] += 1
+            samples.append(row)
+    samples = np.array(samples)[rng.permutation(36)]
+    bucket, node = np.arange(36) % 2, np.arange(36) + 100
+    pairs = [(i, j) for i in range(36) for j in range(i) if bucket[i] == bucket[j] and (samples[i] == samples[j]).sum() >= near.LIKELY]
+    want = components.roots(*(node[list(side)] for side in zip(*pairs)))
+    got = components.roots(*near.likely_links(bucket, node, samples))
+    assert [x.tolist() for x in got] == [x.tolist() for x in want]
+
+
 def test_super_minhash_estimates_similarity():
     values = words.mix(np.arange(3000, dtype=np.uint64))
     a, b, one = near.super_minhash([values[:2000], values[500:2500], values[:1]])
