@@ -250,6 +250,23 @@ def test_license_statements(spark):
     assert got == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_common_license_wordings(spark):
+    lines = {"This project is licensed under the MIT License": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+             "Apache License\nVersion 2.0, January 2004": "Apache-2.0", "licensed under CC BY-SA 3.0": "CC-BY-SA-3.0", "available under CC BY 4.0": "CC-BY-4.0",
+             "distributed under the terms of the BSD 3-Clause License": "BSD-3-Clause", "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+             "a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007": "AGPL-3.0",
+             "licensed under the terms we agreed on": None, "the MIT campus is under the river": None}
+    texts = [f"{prose(i, 30 + i)} {line}. {prose(80 + i, 25)}" for i, line in enumerate(lines)]
+    got = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert got == {(i, name) for i, name in enumerate(lines.values()) if name}
+
+
+def test_every_license_statement_is_found_as_its_own(spark):
+    texts = [f"{prose(i, 20 + i % 9)} {wording} {prose(500 + i, 20)}" for i, (_, wording) in enumerate(licenses.TEMPLATES)]
+    got = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)}
+
+
 def test_licenses_with_similar_headers(spark):
     header = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
               "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
