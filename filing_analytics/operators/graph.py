@@ -202,26 +202,31 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, toleran
     """``id, rank`` where a rank is ``reset`` plus (1 - ``reset``) times the shares of rank that edges bring in.
 
     A vertex shares its rank equally among its edge rows; ranks are not
-    normalised. Ranks start at ``reset`` and only grow. Once no rank grows by
-    more than ``tolerance * reset`` in a round, all that is still missing from
-    a rank is below ``tolerance`` times the rank, and the rounds end. Raises if
-    ``max_iterations`` rounds don't get there.
+    normalised. All ranks start at the same value, that of their mean in a graph whose
+    edges lead everywhere alike. What is missing from a rank is kept
+    beside it, and only vertices that miss more than ``tolerance * reset / 2``
+    take it up and pass it on, so late rounds join few edges. When none is left, every rank is
+    within half of ``tolerance`` of the exact one, as a rank is the sum of all that passing on
+    ``reset`` from every vertex brings in. Raises if ``max_iterations`` rounds don't get there.
     """
     checkpoint_root(vertices.sparkSession)
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("edges"))
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     shares, hot = store_with_hot_keys(keyed_join(pairs, out, "src").select(
         F.col("src").alias("id"), "dst", (F.col("n") / F.col("edges")).alias("share")), "id")
-    ranks = vertex_ids(vertices, edges).select("id", F.lit(float(reset)).alias("rank"), F.lit(0.0).alias("growth")).checkpoint(eager=True)
+    ids = vertex_ids(vertices, edges).checkpoint(eager=True)
+    number = ids.count()
+    start = reset * number / (number - (1.0 - reset) * shares.select("id").distinct().count()) if number else reset
+    ranks = ids.select("id", F.lit(0.0).alias("rank"), F.lit(float(reset)).alias("missing"))
+    sent = F.lit(start)
     for _ in range(max_iterations):
-        passed = keyed_join(shares, ranks.select("id", "rank"), "id", stored=True, hot=hot).select(
-            F.col("dst").alias("id"), F.lit(0.0).alias("old"), (F.col("share") * F.col("rank")).alias("got"))
-        summed = (ranks.select("id", F.col("rank").alias("old"), F.lit(0.0).alias("got")).unionByName(passed)
-                  .groupBy("id").agg(F.sum("old").alias("old"), F.sum("got").alias("got")))
-        new = F.lit(float(reset)) + F.lit(1.0 - reset) * F.col("got")
-        ranks = summed.select("id", new.alias("rank"), (new - F.col("old")).alias("growth")).checkpoint(eager=True)
-        if ranks.where(F.col("growth") > tolerance * reset).isEmpty():
-            return ranks.select("id", "rank")
+        passed = keyed_join(shares, ranks.select("id", sent.alias("sent")).where("sent != 0"), "id", stored=True, hot=hot).select(
+            F.col("dst").alias("id"), F.lit(0.0).alias("rank"), (F.lit(1.0 - reset) * F.col("share") * F.col("sent")).alias("missing"))
+        kept = ranks.select("id", (F.col("rank") + sent).alias("rank"), (F.col("missing") - sent).alias("missing"))
+        ranks = kept.unionByName(passed).groupBy("id").agg(F.sum("rank").alias("rank"), F.sum("missing").alias("missing")).checkpoint(eager=True)
+        sent = F.when(F.abs("missing") > tolerance * reset / 2, F.col("missing")).otherwise(0.0)
+        if ranks.where(sent != 0).isEmpty():
+            return ranks.select("id", (F.col("rank") + F.col("missing")).alias("rank"))
     raise RuntimeError(f"ranks did not settle in {max_iterations} iterations")
 
 

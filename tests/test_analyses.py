@@ -38,6 +38,11 @@ def test_pagerank_against_the_linear_solution(spark):
         graph.pagerank(v, e, max_iterations=2)
 
 
+def test_pagerank_of_a_ring_takes_one_round(spark):
+    v, e = graph_of(spark, [], [(i, (i + 1) % 50) for i in range(50)])
+    assert [r["rank"] for r in graph.pagerank(v, e, max_iterations=1).collect()] == pytest.approx([1.0] * 50)
+
+
 def test_filings_of_a_period_follow_the_latest_copy(spark):
     row = lambda key, time, code="000001": ((key,), "s", None, "a,b", "n", code, None, (time,))
     docs = spark.createDataFrame([
