@@ -18,6 +18,8 @@ from filing_analytics.operators.skew import keyed_join
 from filing_analytics.session import bounded_broadcast
 
 DEFAULT_BUCKETS = 2 ** 20
+# Bytes of text whose terms one task counts.
+TASK_BYTES = 4 << 20
 
 
 def one_per_doc(notices: DataFrame) -> DataFrame:
@@ -27,8 +29,13 @@ def one_per_doc(notices: DataFrame) -> DataFrame:
 
 
 def tokenize(notices: DataFrame) -> DataFrame:
-    """Lower-case white-space tokens of each document's segmented text."""
-    return one_per_doc(notices.select("doc_id", "text")).select(
+    """Lower-case white-space tokens of each document's segmented text.
+
+    Documents are dealt to tasks by the size of all texts. A task counts the
+    terms of its documents in memory, where they take many times the room of the text.
+    """
+    tasks = 1 + (notices.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES
+    return one_per_doc(notices.select("doc_id", "text")).repartition(tasks, "doc_id").select(
         "doc_id", lower_tokens(F.col("text")).alias("tokens"))
 
 

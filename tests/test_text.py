@@ -108,3 +108,12 @@ def test_approximate_answers_within_bounds(spark, small_dir):
             assert name in top
     for name, c in top.items():
         assert abs(c - counts[name]) <= 0.01 * counts[name]
+
+
+def test_tasks_take_documents_by_the_size_of_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(TX, "TASK_BYTES", 1000)
+    notices = spark.createDataFrame([(i, "word " * 100) for i in range(60)], "doc_id long, text string")
+    tokens = TX.tokenize(notices)
+    sizes = [r["count"] for r in tokens.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60 and max(sizes) <= 12
+    assert {(r["doc_id"], r["count"]) for r in TX.hashed_counts(TX.term_frequencies(tokens)).collect()} == {(i, 100) for i in range(60)}
