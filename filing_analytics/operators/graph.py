@@ -16,6 +16,9 @@ from filing_analytics.operators.ranking import top_per_group
 from filing_analytics.operators.skew import keyed_join, store_with_hot_keys
 from filing_analytics.session import BROADCAST_ROW_LIMIT, checkpoint_root, work_dir
 
+# Ways of two edges that one task counts.
+TASK_WAYS = 1_000_000
+
 
 def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each edge with the attributes of both endpoints.
@@ -230,18 +233,23 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, toleran
     raise RuntimeError(f"ranks did not settle in {max_iterations} iterations")
 
 
-def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
+def suggest_follows(edges: DataFrame, k: int = 10, task_ways: int = TASK_WAYS) -> DataFrame:
     """For each id the ``k`` others it doesn't point to that most of the ids it points to do: ``id, rank, suggested, common``.
 
     Parallel edges count once, self-loops not at all; ties go to the smaller id.
-    The followers of a much followed id are dealt to several tasks.
+    The followers of a much followed id are dealt to several tasks, and so many tasks share
+    the ways of two edges that each holds about ``task_ways`` of them.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint(eager=True)
     lists = links.groupBy(F.col("src").alias("via")).agg(F.collect_list("dst").alias("ids"))
-    paths = keyed_join(links.select(F.col("src").alias("id"), F.col("dst").alias("via")), lists, "via")
+    followers = links.groupBy(F.col("dst").alias("via")).agg(F.count(F.lit(1)).alias("followers"))
+    followed = links.groupBy(F.col("src").alias("via")).agg(F.count(F.lit(1)).alias("followed"))
+    ways = followers.join(followed, "via").agg(F.sum(F.col("followers") * F.col("followed"))).first()[0] or 0
+    tasks = 1 + ways // task_ways
+    paths = keyed_join(links.select(F.col("src").alias("id"), F.col("dst").alias("via")), lists, "via").repartition(tasks, "id", "via")
     common = (paths.select("id", F.explode("ids").alias("suggested")).where(F.col("id") != F.col("suggested"))
-              .groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common")))
+              .repartition(tasks, "id", "suggested").groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common")))
     new = common.join(links.select(F.col("src").alias("id"), F.col("dst").alias("suggested")), ["id", "suggested"], "left_anti")
     return top_per_group(new, ["id"], [F.col("common").desc(), F.col("suggested").asc()], k).select("id", "rank", "suggested", "common")
 

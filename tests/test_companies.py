@@ -42,6 +42,8 @@ def test_suggestions(spark):
     edges = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (3, 5), (2, 1), (2, 3), (4, 4)], "src bigint, dst bigint")
     got = {tuple(r) for r in GR.suggest_follows(edges, 2).collect()}
     assert got == {(1, 1, 4, 2), (1, 2, 5, 1), (2, 1, 5, 1)}
+    # Dealt to many tasks the suggestions stay the same.
+    assert {tuple(r) for r in GR.suggest_follows(edges, 2, task_ways=1).collect()} == got
 
 
 def test_year_is_utc_in_any_time_zone(spark):
