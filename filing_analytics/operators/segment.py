@@ -12,14 +12,14 @@ that aren't, and the texts are walked with the words left to them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from filing_analytics.operators.skew import keyed_join
 from filing_analytics.session import checkpoint_root
@@ -30,6 +30,9 @@ PUNCTUATION_ONLY = r"^[\p{P}\p{S}]+$"
 # Largest dictionary, in bytes of its words, that every task holds in memory.
 BROADCAST_BYTES = 32_000_000
 
+# Characters of text that a task cuts into words at once; words take many times the room of their text.
+SLICE_CHARS = 100_000
+
 # The Bloom filter: bits for each word, positions set for each word, and the most bits it has (128 MB). A filter
 # too small for its dictionary lets more pieces through, which costs time but no words.
 BITS_A_WORD, HASHES, MOST_BITS = 12, 4, 1 << 30
@@ -48,21 +51,45 @@ def longest_matches(text: str, words: set[str], lengths: dict[str, list[int]]) -
     return found
 
 
-def _walk_with(words: DataFrame, text: Column) -> Column:
-    """Words of a text column by a dictionary small enough for every task."""
+def slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) of the texts that make up about ``chars`` characters each time."""
+    first = size = 0
+    for at, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= chars or at == len(texts):
+            yield first, at
+            first, size = at, 0
+
+
+def _lengths(words: Iterable[str]) -> dict[str, list[int]]:
+    """The word lengths, longest first, for each pair of first characters."""
+    lengths: dict[str, set[int]] = {}
+    for word in words:
+        lengths.setdefault(word[:2], set()).add(len(word))
+    return {k: sorted(v, reverse=True) for k, v in lengths.items()}
+
+
+def _walked(docs: DataFrame, walk: Callable[[], Callable[[pa.RecordBatch], list[list[str]]]]) -> DataFrame:
+    """``doc_id, words`` of ``docs``; ``walk()`` is called once for each task and makes the words of a few rows at a time."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = walk()
+        for batch in batches:
+            for first, last in slices(batch["text"].to_pylist()):
+                part = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(words(part), pa.list_(pa.string()))], names=["doc_id", "words"])
+
+    return docs.mapInArrow(run, StructType([docs.schema["doc_id"]]).add("words", ArrayType(StringType())))
+
+
+def _walk_with(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """Words of each text by a dictionary small enough for every task."""
     known = words.sparkSession.sparkContext.broadcast([r["word"] for r in words.toLocalIterator()])
-    ready: list[tuple[set[str], dict[str, list[int]]]] = []
 
-    @pandas_udf(ArrayType(StringType()))
-    def walk(texts: pd.Series) -> pd.Series:
-        if not ready:
-            lengths: dict[str, set[int]] = {}
-            for word in known.value:
-                lengths.setdefault(word[:2], set()).add(len(word))
-            ready.append((set(known.value), {k: sorted(v, reverse=True) for k, v in lengths.items()}))
-        return texts.map(lambda t: longest_matches(t, *ready[0]))
+    def walk() -> Callable[[pa.RecordBatch], list[list[str]]]:
+        ready = set(known.value), _lengths(known.value)
+        return lambda part: [longest_matches(text, *ready) for text in part["text"].to_pylist()]
 
-    return walk(text)
+    return _walked(docs, walk)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -126,16 +153,17 @@ def _likely(words: DataFrame) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            docs, pieces = [], []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                found = set()
-                for n, hashes in piece_hashes(text, lengths):
-                    places = filter_places(hashes, 8 * len(known.value))
-                    hit = (known.value[places >> 3] >> (places & 7) & 1).all(axis=0)
-                    found.update(text[i:i + n] for i in np.flatnonzero(hit).tolist())
-                docs += [doc] * len(found)
-                pieces += found
-            yield pd.DataFrame({"doc_id": docs, "word": pieces}, dtype=object)
+            for first, last in slices(batch["text"]):
+                docs, pieces = [], []
+                for doc, text in zip(batch["doc_id"][first:last], batch["text"][first:last]):
+                    found = set()
+                    for n, hashes in piece_hashes(text, lengths):
+                        places = filter_places(hashes, 8 * len(known.value))
+                        hit = (known.value[places >> 3] >> (places & 7) & 1).all(axis=0)
+                        found.update(text[i:i + n] for i in np.flatnonzero(hit).tolist())
+                    docs += [doc] * len(found)
+                    pieces += found
+                yield pd.DataFrame({"doc_id": docs, "word": pieces}, dtype=object)
 
     return run
 
@@ -148,16 +176,9 @@ def dictionary_words(docs: DataFrame, words: DataFrame) -> DataFrame:
     return keyed_join(likely, words, "word", stored=True)
 
 
-@pandas_udf(ArrayType(StringType()))
-def _walk(texts: pd.Series, known: pd.Series) -> pd.Series:
+def _walk() -> Callable[[pa.RecordBatch], list[list[str]]]:
     """Words of each text by its own list of dictionary words."""
-    out = []
-    for text, words in zip(texts, known):
-        lengths: dict[str, set[int]] = {}
-        for word in words:
-            lengths.setdefault(word[:2], set()).add(len(word))
-        out.append(longest_matches(text, set(words), {k: sorted(v, reverse=True) for k, v in lengths.items()}))
-    return pd.Series(out)
+    return lambda part: [longest_matches(text, set(words), _lengths(words)) for text, words in zip(part["text"].to_pylist(), part["known"].to_pylist())]
 
 
 def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned",
@@ -171,12 +192,12 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "cleaned",
     words = dictionary.select("word").where(F.length("word") >= 2).distinct()
     docs = texts.select("doc_id", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     if (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) <= broadcast_bytes:
-        walked = docs.select("doc_id", _walk_with(words, F.col("text")).alias("words"))
+        walked = _walk_with(docs, words)
     else:
         known = dictionary_words(docs, words).groupBy("doc_id").agg(F.collect_set("word").alias("known"))
         known = known.withColumnRenamed("doc_id", "owner")
-        walked = docs.join(known, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select(
-            "doc_id", _walk("text", F.coalesce("known", F.array().cast("array<string>"))).alias("words"))
+        walked = _walked(docs.join(known, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select(
+            "doc_id", "text", F.coalesce("known", F.array().cast("array<string>")).alias("known")), _walk)
     return walked.select("doc_id", F.filter("words", lambda w: ~w.rlike(PUNCTUATION_ONLY)).alias("words"))
 
 

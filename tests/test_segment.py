@@ -41,3 +41,9 @@ def test_few_pieces_leave_the_tasks(spark):
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     sent = docs.mapInPandas(segment._likely(words), "doc_id bigint, word string").collect()
     assert {"甲乙", "丙丁戊"} <= {r["word"] for r in sent} and len(sent) < 10
+
+
+def test_texts_are_cut_a_few_at_a_time():
+    texts = ["ab", "", "abcdef", "a", "b", "c" * 50, ""]
+    assert list(segment.slices(texts, 4)) == [(0, 3), (3, 6), (6, 7)]
+    assert list(segment.slices([], 4)) == []
