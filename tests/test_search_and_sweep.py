@@ -33,6 +33,21 @@ def test_most_pairs_are_never_scored():
     assert scored < 0.2 * len(users) * len(items)
 
 
+def test_results_are_merged_a_few_times_and_near_ties_keep_their_order(monkeypatch):
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(600, 10)), rng.normal(size=(6400, 10))
+    # Too close to the item before for single precision.
+    items[1::2] = items[::2] * (1 + 1e-10)
+    items = items[np.argsort(-np.linalg.norm(items, axis=1), kind="stable")]
+    scores = np.einsum("uj,ij->ui", users, items)
+    want = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    merges, sort = [], np.lexsort
+    monkeypatch.setattr(recommend.np, "lexsort", lambda keys: merges.append(len(keys[0])) or sort(keys))
+    (owner, best, _), _ = recommend.best_items(users, items, np.arange(len(items)), 10, tile=100)
+    assert (owner == np.repeat(np.arange(600), 10)).all() and (best.reshape(-1, 10) == want).all()
+    assert len(merges) <= 7 and sum(merges) < 100 * len(want) * 10
+
+
 def test_grouped_recommendations(spark):
     rows = [(1, 2, 8, 3.0), (1, 1, 9, 4.0), (2, 1, 8, 5.0), (1, 3, 1, 3.0)]
     got = recommend.group_recommendations(spark.createDataFrame(rows, "user int, rank int, item int, score double")).collect()
