@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filing_analytics.llm.common import saved, table
 from filing_analytics.llm.words import mix, span_hashes, text_chunks, word_spans
-from filing_analytics.session import work_dir
+from filing_analytics.session import stored_with_size, work_dir
 
 # A seed is two runs of PART words: one that is least of WINDOW neighbours, and one of the REACH runs after it, chosen by
 # both hashes. Words between the two may differ. SPAN words hold a seed and everything it is chosen by.
@@ -25,9 +25,12 @@ MARGIN = 64
 LEAST_WORDS, LEAST_SHARE = 50, 0.8
 # Matches chained in one task, and bytes of text whose seeds are compared in one.
 TASK_SEEDS, TASK_BYTES = 200_000, 16 << 20
+# Holders of a seed that are compared with each other in one task.
+TASK_HOLDERS = 5_000
 _STEP = np.uint64(0x5851F42D4C957F2D)
 _LINKS = "key long, at int, other long, other_at int"
 _DEALT = "task int, seeds array<long>, keys array<long>, places array<int>"
+_FOUND = "key long, doc_id long, from_word long, to_word long, other_id long, other_from long, other_to long, equal_words long"
 
 
 def earlier_equals(values: np.ndarray) -> np.ndarray:
@@ -206,11 +209,12 @@ def _longest(same: np.ndarray) -> tuple[int, int]:
     return (int(matches[0]), int(matches[-1]) + 1) if len(matches) else (end, end)
 
 
-def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray, firm: bool = False) -> list[tuple[int, int, int, int, int]]:
     """Passages along the chained seeds: begin and end in the words ``a`` and in ``b``, and the equal words.
 
     Words are compared along the diagonals of the seeds, with one gap between two
     diagonals where it costs least. Every stretch that is long and equal enough is a passage.
+    ``firm`` leaves out ends in which most words differ, as a single equal word there is chance.
     """
     turn = np.flatnonzero(np.diff(xs - ys))
     keep = np.unique(np.concatenate([[0], turn, turn + 1]))
@@ -241,6 +245,8 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> list[
         if end - begin < LEAST_WORDS:
             # A passage with many changes may be whole only as a stretch that doesn't score best.
             longer = tuple(first + i for i in _longest(same[first:last]))
+            if firm:
+                longer = tuple(longer[0] + i for i in _best(same[slice(*longer)], 1))
             if longer[1] - longer[0] >= LEAST_WORDS:
                 begin, end = longer
                 equal = int(same[begin:end].sum())
@@ -259,7 +265,90 @@ def _align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             a, b = np.frombuffer(r.codes, "<u2"), np.frombuffer(r.other_codes, "<u2")
             found += [(r.key, r.doc_id, x1 + r.start, x2 + r.start, r.other_id, y1 + r.other_start, y2 + r.other_start, equal)
                       for x1, x2, y1, y2, equal in align(a, b, r.xs - r.start, r.ys - r.other_start)]
-        yield pd.DataFrame(found, columns=["key", "doc_id", "from_word", "to_word", "other_id", "other_from", "other_to", "equal_words"])
+        yield pd.DataFrame(found, columns=[c.split()[0] for c in _FOUND.split(", ")])
+
+
+def _likely(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Rows of ``others`` that share a passage with ``one`` place by place, the most similar first."""
+    near = others == one
+    equal = np.count_nonzero(near, axis=1)
+    rows = np.flatnonzero(equal >= LEAST_SHARE * LEAST_WORDS)
+    total = np.cumsum(np.where(near[rows], 1 - LEAST_SHARE, -LEAST_SHARE), axis=1)
+    total = np.pad(total, ((0, 0), (1, 0))).round(6)
+    lowest = np.minimum.accumulate(total, axis=1)
+    rows = rows[(total[:, LEAST_WORDS:] >= lowest[:, :-LEAST_WORDS]).any(axis=1)]
+    return rows[np.argsort(-equal[rows], kind="stable")]
+
+
+def _compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """For each place that asks, a passage around it with any of the holders of the same seed."""
+    rows = rows.sort_values(["seed", "row", "col", "key", "at"], kind="stable")
+    words = [np.frombuffer(c, "<u2") for c in rows["codes"]]
+    keys, starts, ids = (rows[c].to_numpy() for c in ("key", "start", "doc_id"))
+    at = rows["at"].to_numpy() - starts
+    # Words around the seeds, one below the other; what lies outside a text equals nothing.
+    around = np.full((len(rows), 2 * MARGIN + SPAN), -1, np.int32)
+    for line, own, place in zip(around, words, at):
+        line[MARGIN - place:MARGIN - place + len(own)] = own
+    cells = rows[["seed", "row", "col"]].to_numpy()
+    cuts = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
+    asks, offers, found = rows["asks"].to_numpy(), rows["offers"].to_numpy(), []
+    for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+        holders = a + np.flatnonzero(offers[a:b])
+        holders = holders[np.append(True, keys[holders][1:] != keys[holders][:-1])[:len(holders)]]
+        known = around[holders]
+        for i in (a + np.flatnonzero(asks[a:b])).tolist():
+            for j in holders[_likely(np.where(around[i] < 0, -2, around[i]), known)].tolist():
+                if keys[i] == keys[j]:
+                    continue
+                shared = [p for p in align(words[i], words[j], at[i:i + 1], at[j:j + 1], True) if p[0] < at[i] + SPAN and p[1] > at[i]]
+                found += [(keys[i], ids[i], x1 + starts[i], x2 + starts[i], ids[j], y1 + starts[j], y2 + starts[j], equal) for x1, x2, y1, y2, equal in shared]
+                if shared:
+                    break
+    return pd.DataFrame(found, columns=[c.split()[0] for c in _FOUND.split(", ")])
+
+
+def _among_all_holders(coded: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
+    """Passages at shared seeds that no passage in ``found`` covers, from a comparison with every holder of the seed.
+
+    Holders of a frequent seed are dealt to tasks in blocks, each block compared with each other one.
+    """
+    def small(df: DataFrame) -> DataFrame:
+        stored, fits = stored_with_size(df)
+        return F.broadcast(stored) if fits else stored
+
+    middle = lambda p: p + SPAN // 2
+    covered = found.groupBy("key").agg(F.collect_set(F.struct("from_word", "to_word")).alias("covered"))
+    bare = lambda p: ~F.coalesce(F.exists("covered", lambda c: (c["from_word"] <= middle(p)) & (c["to_word"] > middle(p))), F.lit(False))
+    # A chain has two seeds at least, so one without another near it is in no passage.
+    reach = int(SEED / GAP / 2)
+    beside = lambda p, i: (p - F.get("places", i - 1) <= reach) | (F.get("places", i + 1) - p <= reach)
+    places = links.groupBy("key").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    places = places.select("key", F.filter("places", lambda p, i: F.coalesce(beside(p, i), F.lit(False))).alias("places")).join(covered, "key", "left")
+    asking = small(places.select("key", F.explode(F.filter("places", bare)).alias("at"), F.lit(True).alias("asks")))
+    # The holder with the least key stands in all links of a seed, so its place names the seed.
+    seed = F.when(F.col("key") < F.col("other"), F.xxhash64("key", "at")).otherwise(F.xxhash64("other", "other_at"))
+    held = links.join(asking, ["key", "at"], "left").select(seed.alias("seed"), "key", "at", F.coalesce("asks", F.lit(False)).alias("asks"))
+    held = held.join(small(held.where("asks").select("seed").distinct()), "seed", "left_semi").distinct().checkpoint()
+    # Two holders have been compared with each other.
+    sizes = held.select("seed", "key").distinct().groupBy("seed").agg(
+        F.count(F.lit(1)).alias("holders"), F.bit_xor(F.xxhash64("key")).alias("team")).where("holders > 2")
+    # Of neighbouring seeds that the same documents hold, one asks for all.
+    turn = F.row_number().over(Window.partitionBy("key", "holders", "team", F.floor(F.col("at") / (MARGIN // 4)), "asks").orderBy("seed", "at"))
+    asked = held.where("asks").join(sizes, "seed").withColumn("turn", turn).where("turn = 1").select("seed", "key", "at", "holders").checkpoint()
+    held = small(held.drop("asks").join(asked.select("seed", "holders").distinct(), "seed")
+                 .join(asked.select("seed", "key", "at", F.lit(True).alias("asks")), ["seed", "key", "at"], "left").fillna(False, "asks"))
+    start = F.greatest(F.lit(0), F.col("at") - MARGIN)
+    cut = coded.join(held, "key").select("seed", "holders", "key", "doc_id", "at", "asks", start.alias("start"), F.substring(
+        "codes", 2 * start + 1, 2 * (F.col("at") + SPAN + MARGIN - start)).alias("codes"))
+    blocks = F.ceil(F.col("holders") / TASK_HOLDERS).cast("int")
+    own, every = F.pmod(F.xxhash64("key"), blocks).cast("int"), F.sequence(F.lit(0), blocks - 1)
+    cell = lambda row, col, asks, offers: F.struct(row.alias("row"), col.alias("col"), asks.alias("asks"), offers.alias("offers"))
+    cells = F.concat(F.transform(every, lambda i: cell(own, i, F.col("asks"), i == own)),
+                     F.transform(F.filter(every, lambda i: i != own), lambda i: cell(i, own, F.lit(False), F.lit(True))))
+    dealt = cut.withColumn("cell", F.explode(cells)).select("seed", "key", "doc_id", "at", "start", "codes", "cell.*").where("asks OR offers")
+    tasks = 1 + held.count() // TASK_HOLDERS
+    return saved(dealt.groupBy(F.pmod(F.xxhash64("seed", "row", "col"), F.lit(tasks)).alias("task")).applyInPandas(_compare, _FOUND))
 
 
 def _passages(coded: DataFrame, chains: DataFrame) -> DataFrame:
@@ -277,7 +366,7 @@ def _passages(coded: DataFrame, chains: DataFrame) -> DataFrame:
     pairs = cut.groupBy("chain").agg(F.first(F.when(F.col("own"), F.col("part")), True).alias("a"), F.first(F.when(~F.col("own"), F.col("part")), True).alias("b"))
     return saved(pairs.select("a.key", "a.doc_id", "a.start", "a.codes", "a.seeds.xs", "a.seeds.ys", F.col("b.doc_id").alias("other_id"),
                               F.col("b.start").alias("other_start"), F.col("b.codes").alias("other_codes")).mapInPandas(
-        _align, "key long, doc_id long, from_word long, to_word long, other_id long, other_from long, other_to long, equal_words long"))
+        _align, _FOUND))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -286,7 +375,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``from_word``, ``to_word`` (exclusive), the same for
     one other document that has the passage (``other_id``, ``other_from``,
     ``other_to``) and ``equal_words``. Every document that holds a passage has
-    a row for it; a passage in many documents is compared with few of them,
+    a row for it; a passage in many documents comes with few of them,
     not with all, so rows grow with the text. Words are compared by 16-bit hashes. Passages that overlap may come with different partners.
     Rows equal in ``doc_id`` and text are one document; null, empty and short
     texts have no passage; other columns are ignored.
@@ -296,7 +385,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     compared word by word. The seeds of a passage may all link to documents
     that share less than the passage. So runs of 50 words whose seeds are all
     shared are linked by their own hashes too: whoever has the hash has the
-    whole run, and one partner is enough.
+    whole run, and one partner is enough. Seeds that are still in no passage
+    after that are compared with all documents that have them.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     tasks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES
@@ -318,7 +408,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     covered = found.groupBy("key").agg(F.collect_set(F.struct("from_word", "to_word")).alias("covered"))
     known = F.exists("covered", lambda c: (c["from_word"] <= F.col("xs")[0]) & (c["to_word"] >= F.col("xs")[1] + LEAST_WORDS))
     rest = _passages(coded, lines.join(covered, "key", "left").where(~F.coalesce(known, F.lit(False))).select("key", "other", "xs", "ys"))
-    return found.unionByName(rest).distinct().drop("key")
+    found = found.unionByName(rest)
+    return found.unionByName(_among_all_holders(coded, links, found)).distinct().drop("key")
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

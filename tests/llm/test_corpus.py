@@ -307,6 +307,20 @@ def test_passages_made_of_stock_lines(spark):
     assert (got["to_word"] - got["from_word"] >= 58).all()
 
 
+def test_changed_passages_whose_parts_stand_in_many_documents(spark):
+    # Each half of a passage is in ten other documents, which is too short to count.
+    texts, others = [], []
+    for i in range(20):
+        words_ = prose(20_000 + i, 64).split()
+        changed = [w if at % 9 else f"other{at}" for at, w in enumerate(words_)]
+        texts += [f"{prose(21_000 + 2 * i + n, 40)} {' '.join(p)} {prose(22_000 + 2 * i + n, 40)}" for n, p in enumerate((words_, changed))]
+        others += [f"{prose(23_000 + 20 * i + n, 40)} {' '.join(p)} {prose(24_000 + 20 * i + n, 40)}"
+                   for n, p in enumerate([words_[:38], words_[26:], changed[:38], changed[26:]] * 5)]
+    got = passages.repeated_passages(documents(spark, texts + others)).toPandas()
+    assert set(got["doc_id"]) == set(range(len(texts)))
+    assert (got["doc_id"] // 2 == got["other_id"] // 2).all()
+
+
 def test_passages_of_all_lengths_with_up_to_a_fifth_changed(spark):
     rng, texts = np.random.default_rng(6), []
     for i in range(200):
