@@ -35,10 +35,14 @@ _FOUND = "key long, doc_id long, from_word long, to_word long, other_id long, ot
 
 def earlier_equals(values: np.ndarray) -> np.ndarray:
     """For each value, how many equal ones stand before it."""
-    order = np.argsort(values, kind="stable")
-    _, first, counts = np.unique(values[order], return_index=True, return_counts=True)
-    before = np.empty(len(values), np.int64)
-    before[order] = np.arange(len(values)) - np.repeat(first, counts)
+    before = np.zeros(len(values), np.int64)
+    order = np.argsort(values)
+    equal = values[order][1:] == values[order][:-1]
+    # Only values that occur more than once need their order in the input.
+    order = np.sort(order[np.append(equal, False) | np.append(False, equal)]) if len(order) else order
+    order = order[np.argsort(values[order], kind="stable")]
+    first = np.flatnonzero(np.append(True, values[order][1:] != values[order][:-1])[:len(order)])
+    before[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
     return before
 
 
@@ -52,7 +56,8 @@ def _runs(hashes: np.ndarray, words: int) -> np.ndarray:
 
 def _deal(seeds: np.ndarray, keys: np.ndarray, places: np.ndarray, tasks: int) -> pa.RecordBatch:
     """The seeds as one row for each task, equal seeds in the same one."""
-    task = (seeds >> np.uint64(32)) % np.uint64(tasks)
+    # Small numbers are sorted faster.
+    task = ((seeds >> np.uint64(32)) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
     order = np.argsort(task, kind="stable")
     found, first = np.unique(task[order], return_index=True)
     cuts = pa.array(np.append(first, len(order)).astype(np.int32))
@@ -72,10 +77,15 @@ def _seeds(tasks: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
                 runs = _runs(span_hashes(data, starts, ends), PART)
                 owner = np.repeat(np.arange(last - first), np.diff(words))
                 whole = np.flatnonzero(owner[:count] == owner[SPAN + WINDOW - 2:])
-                taken = np.unique(whole + np.lib.stride_tricks.sliding_window_view(runs, WINDOW)[whole].argmin(axis=1))
-                seeds = np.full(len(taken), np.iinfo(np.uint64).max)
+                taken, least = whole, runs[whole]
+                for i in range(1, WINDOW):
+                    taken = np.where(runs[whole + i] < least, whole + i, taken)
+                    least = np.minimum(least, runs[whole + i])
+                # The places rise.
+                taken = taken[np.append(True, taken[1:] != taken[:-1])[:len(taken)]]
+                seeds, first_part = np.full(len(taken), np.iinfo(np.uint64).max), runs[taken] * _STEP
                 for i in range(PART, PART + REACH):
-                    seeds = np.minimum(seeds, mix(runs[taken] * _STEP + runs[taken + i]))
+                    seeds = np.minimum(seeds, mix(first_part + runs[taken + i]))
                 # The second and later places of a seed in a text are seeds of their own too, so that repeated lines match in order.
                 nth = earlier_equals(mix(seeds + owner[taken].astype(np.uint64)))
                 again = np.flatnonzero(nth)
@@ -136,32 +146,41 @@ def collinear_chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     all matches before it, which a Fenwick tree over ``y`` keeps.
     """
     order = np.lexsort((-y, x))
-    rank = np.unique(y, return_inverse=True)[1] + 1
-    size = int(rank.max()) + 1
-    value, holder = [-np.inf] * size, [-1] * size
-    score, before = np.zeros(len(x)), np.full(len(x), -1)
-    for i in order.tolist():
-        at, best, last = int(rank[i]) - 1, -np.inf, -1
-        while at > 0:
-            if value[at] > best:
-                best, last = value[at], holder[at]
-            at -= at & -at
-        place = GAP * float(x[i] + y[i])
-        score[i] = SEED
-        if best - place > 0:
-            score[i], before[i] = SEED + best - place, last
-        at, reached = int(rank[i]), score[i] + place
-        while at < size:
-            if reached > value[at]:
-                value[at], holder[at] = reached, i
-            at += at & -at
-    free, chains = np.ones(len(x), bool), []
-    for i in np.argsort(-score, kind="stable").tolist():
+    places, numbers = (GAP * (x + y)[order].astype(float)).tolist(), order.tolist()
+    score, before = [0.0] * len(x), [-1] * len(x)
+    if (np.diff(x[order]) > 0).all() and (np.diff(y[order]) > 0).all():
+        # All matches rise, so the greatest value is that of the last one.
+        best, last = -np.inf, -1
+        for i, place in zip(numbers, places):
+            score[i] = SEED
+            if best - place > 0:
+                score[i], before[i] = SEED + best - place, last
+            best, last = score[i] + place, i
+    else:
+        rank = np.unique(y, return_inverse=True)[1] + 1
+        size, rank = int(rank.max()) + 1, rank.tolist()
+        value, holder = [-np.inf] * size, [-1] * size
+        for i, place in zip(numbers, places):
+            at, best, last = rank[i] - 1, -np.inf, -1
+            while at > 0:
+                if value[at] > best:
+                    best, last = value[at], holder[at]
+                at -= at & -at
+            score[i] = SEED
+            if best - place > 0:
+                score[i], before[i] = SEED + best - place, last
+            at, reached = rank[i], score[i] + place
+            while at < size:
+                if reached > value[at]:
+                    value[at], holder[at] = reached, i
+                at += at & -at
+    free, chains = [True] * len(x), []
+    for i in np.argsort(-np.array(score), kind="stable").tolist():
         chain = []
         while i >= 0 and free[i]:
             free[i] = False
             chain.append(i)
-            i = int(before[i])
+            i = before[i]
         if chain:
             chains.append(np.array(chain[::-1]))
     return chains
@@ -234,7 +253,7 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray, firm: bo
     found, parts = [], [(0, len(same))]
     while parts:
         first, last = parts.pop()
-        if last - first < LEAST_WORDS:
+        if last - first < LEAST_WORDS or np.count_nonzero(same[first:last]) < LEAST_SHARE * LEAST_WORDS:
             continue
         # At a cost of three a stretch may have too many differences; at four it can't.
         for cost in (3, 4):
@@ -269,14 +288,25 @@ def _align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _likely(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Rows of ``others`` that share a passage with ``one`` place by place, the most similar first."""
+    """Rows of ``others`` that share a passage with ``one`` place by place, the most similar first.
+
+    From the begin of a passage on, and back from its end, at least half of the words are equal however far one reads.
+    """
     near = others == one
     equal = np.count_nonzero(near, axis=1)
     rows = np.flatnonzero(equal >= LEAST_SHARE * LEAST_WORDS)
-    total = np.cumsum(np.where(near[rows], 1 - LEAST_SHARE, -LEAST_SHARE), axis=1)
-    total = np.pad(total, ((0, 0), (1, 0))).round(6)
-    lowest = np.minimum.accumulate(total, axis=1)
-    rows = rows[(total[:, LEAST_WORDS:] >= lowest[:, :-LEAST_WORDS]).any(axis=1)]
+    if not len(rows):
+        return rows
+    near = np.hstack([np.zeros((len(rows), 1), bool), near[rows]])
+    total = np.cumsum(np.where(near, 1 - LEAST_SHARE, -LEAST_SHARE), axis=1).round(6)
+    most = np.cumsum(np.where(near, 1, -1).astype(np.int16), axis=1, dtype=np.int16)
+    low, high, width = most, most, 1
+    while width <= LEAST_WORDS:
+        step = min(width, LEAST_WORDS + 1 - width)
+        low, high, width = np.minimum(low[:, :-step], low[:, step:]), np.maximum(high[:, :-step], high[:, step:]), width + step
+    begins, ends = low == most[:, :-LEAST_WORDS], high == most[:, LEAST_WORDS:]
+    lowest = np.minimum.accumulate(np.where(begins, total[:, :-LEAST_WORDS], np.inf), axis=1)
+    rows = rows[(ends & (total[:, LEAST_WORDS:] >= lowest)).any(axis=1)]
     return rows[np.argsort(-equal[rows], kind="stable")]
 
 
@@ -317,8 +347,16 @@ def _among_all_holders(coded: DataFrame, links: DataFrame, found: DataFrame) ->
         stored, fits = stored_with_size(df)
         return F.broadcast(stored) if fits else stored
 
+    def joined(done: Column, c: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["from_word"].alias("from_word"), F.greatest(last["to_word"], c["to_word"]).alias("to_word"))
+        return F.when((F.size(done) > 0) & (last["to_word"] >= c["from_word"]),
+                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(c)))
+
     middle = lambda p: p + SPAN // 2
-    covered = found.groupBy("key").agg(F.collect_set(F.struct("from_word", "to_word")).alias("covered"))
+    # Overlapping passages become one, so that each place is compared with few.
+    covered = found.groupBy("key").agg(F.aggregate(
+        F.array_sort(F.collect_set(F.struct("from_word", "to_word"))), F.array().cast("array<struct<from_word: bigint, to_word: bigint>>"), joined).alias("covered"))
     bare = lambda p: ~F.coalesce(F.exists("covered", lambda c: (c["from_word"] <= middle(p)) & (c["to_word"] > middle(p))), F.lit(False))
     # A chain has two seeds at least, so one without another near it is in no passage.
     reach = int(SEED / GAP / 2)
@@ -398,7 +436,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     links = linked(keyed.select("key", "text").mapInArrow(_seeds(tasks), _DEALT))
     groups = 1 + links.count() // TASK_SEEDS
-    coded = keyed.mapInArrow(_codes, "key long, doc_id long, codes binary")
+    path = work_dir(docs.sparkSession, "passages")
+    keyed.mapInArrow(_codes, "key long, doc_id long, codes binary").write.option("compression", "zstd").parquet(path)
+    coded = docs.sparkSession.read.parquet(path)
     found = _passages(coded, links.groupBy(F.pmod(F.xxhash64("key", "other"), F.lit(groups)).alias("task")).applyInPandas(
         _chain, "key long, other long, xs array<int>, ys array<int>"))
     places = links.groupBy("key").agg(F.collect_set("at").alias("places")).where(F.size("places") * WINDOW >= LEAST_WORDS - SPAN - WINDOW + 2)

@@ -334,6 +334,28 @@ def test_passages_of_all_lengths_with_up_to_a_fifth_changed(spark):
     assert len(set(got["doc_id"])) >= 0.95 * len(texts) and (got["doc_id"] // 2 == got["other_id"] // 2).all()
 
 
+def test_only_holders_with_a_passage_are_aligned():
+    one = np.arange(145)
+    line, passage = np.full((2, 145), -1)
+    # 42 equal words and chance matches after them make four fifths of 50 words, but no passage.
+    line[50:92] = one[50:92]
+    line[[99, 101]] = one[[99, 101]]
+    passage[50:105] = one[50:105]
+    passage[55:100:5] = -1
+    assert passages._likely(one, np.array([line, passage, one])).tolist() == [2, 1]
+    same = np.array([line, passage])
+    assert [len(passages.align(one, o, np.array([64]), np.array([64]), True)) for o in same] == [0, 1]
+
+
+def test_chains_of_rising_matches():
+    x = np.array([0, 10, 20, 200, 210, 215])
+    rising = [c.tolist() for c in passages.collinear_chains(x, x + 7)]
+    assert rising == [[3, 4, 5], [0, 1, 2]]
+    # A match that does not rise stands alone and changes nothing else.
+    mixed = [c.tolist() for c in passages.collinear_chains(np.append(x, 12), np.append(x + 7, 900))]
+    assert mixed == [*rising, [6]]
+
+
 def test_passages_with_changed_words(spark):
     rng, texts = np.random.default_rng(5), []
     for i in range(120):
